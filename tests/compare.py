@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -46,7 +47,12 @@ def _rows(df: pd.DataFrame, columns):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
+    return tuple(
+        (0, "")
+        if v is None
+        else (1, repr(round(v, 6)) if isinstance(v, float) else v.isoformat() if isinstance(v, dt.date) else repr(v))
+        for v in row
+    )
 
 
 def _close(a, b, rel=1e-6, abs_=1e-6):
@@ -58,7 +64,7 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
         )
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
         return str(a)[:10] == str(b)[:10]
     return a == b
 
