@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.operators.partitioning import spread
 from stratus.operators.series import latest_per_key
 from stratus.schemas import READING_COLUMNS, READING_KEY
 
@@ -78,9 +79,13 @@ def _clean(line: Column, line_no: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed reading columns of each line plus ``reason``: null when accepted, else why not."""
+    """Typed reading columns of each line plus ``reason``: null when accepted, else why not.
+
+    Fields are validated with patterns before any cast, because a cast alone would
+    accept forms such as '1d' or 'NaN'.
+    """
     fields = F.split(F.col("_clean"), ",", -1)
-    staged = lines.withColumn("_clean", _clean(F.col("line"), F.col("line_no"))).withColumn("_f", fields)
+    staged = spread(lines).withColumn("_clean", _clean(F.col("line"), F.col("line_no"))).withColumn("_f", fields)
     checks: list[Column] = []
     values: list[Column] = []
     for pos, name, kind in ARCHIVE_FIELDS:
@@ -103,14 +108,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size("_f") < MIN_FIELDS, F.lit(f"fewer than {MIN_FIELDS} fields")).otherwise(
         F.coalesce(*checks)
     )
-    return staged.select(
-        "file_name",
-        "line_no",
-        "line",
+    row = F.struct(
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
         *values,
         F.lit("").alias("sky_condition_text"),
         reason.alias("reason"),
     )
+    # One split per line: the typed row leaves through a one-row generator, so a later
+    # filter on ``reason`` is not pushed below it to split and cast the line again.
+    return staged.select(F.inline(F.array(row)))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:

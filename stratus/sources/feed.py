@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.operators.partitioning import spread
 from stratus.schemas import FEED_SCHEMA, MESSAGE_NAMES, READING_FIELDS
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -34,11 +35,11 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
-def _field_checks(j: Column, typed: Column) -> list[Column]:
+def _field_checks(typed: Column) -> list[Column]:
     checks = []
     for column, _ in READING_FIELDS:
         name = MESSAGE_NAMES[column]
-        kind_of = F.expr(f"schema_of_variant(variant_get(_j, '$.{name}'))")
+        kind_of = F.col(f"_k_{name}")
         kind = _kind(column)
         if kind == "string":
             ok = kind_of == "STRING"
@@ -50,36 +51,49 @@ def _field_checks(j: Column, typed: Column) -> list[Column]:
             ok = kind_of.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | kind_of.startswith("DECIMAL")
             want = "a number"
         value = typed[name]
-        checks.append(F.when(kind_of.isNull(), F.lit(f"missing field {name}")))
-        checks.append(F.when(kind_of == "VOID", F.lit(f"null field {name}")))
-        checks.append(F.when(~ok, F.concat(F.lit(f"field {name} must be {want}, got "), kind_of)))
         bad_value = value.isNull()
         if kind == "number":
             bad_value = bad_value | F.isnan(value) | (F.abs(value) == float("inf"))
-        checks.append(F.when(bad_value, F.lit(f"field {name} is out of range")))
+        checks.append(
+            F.when(kind_of.isNull(), F.lit(f"missing field {name}"))
+            .when(kind_of == "VOID", F.lit(f"null field {name}"))
+            .when(~ok, F.concat(F.lit(f"field {name} must be {want}, got "), kind_of))
+            .when(bad_value, F.lit(f"field {name} is out of range"))
+        )
     return checks
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with its typed reading columns and ``reason`` (null when admitted).
 
-    Works on batch and streaming DataFrames of the feed schema.
+    Works on batch and streaming DataFrames of the feed schema. Each value is parsed
+    once: the JSON type of every field is computed in its own projection, and the
+    decoded row is emitted through a one-row generator, so a later filter on
+    ``reason`` stays above it instead of being pushed down and re-running the parse
+    inside the filter once per reference.
     """
-    staged = messages.withColumn("_j", F.expr("try_parse_json(value)")).withColumn(
+    parsed = spread(messages).withColumn("_j", F.expr("try_parse_json(value)")).withColumn(
         "_m", F.from_json("value", MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false"})
     )
-    j, typed = F.col("_j"), F.col("_m")
+    kinds = parsed.select(
+        "*",
+        *[
+            F.expr(f"schema_of_variant(variant_get(_j, '$.{MESSAGE_NAMES[c]}'))").alias(f"_k_{MESSAGE_NAMES[c]}")
+            for c, _ in READING_FIELDS
+        ],
+    )
+    typed = F.col("_m")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
         .when(F.trim(F.col("value")) == "", F.lit("empty value"))
-        .when(j.isNull(), F.lit("not valid JSON"))
-        .when(~F.expr("schema_of_variant(_j)").startswith("OBJECT"), F.lit("not a JSON object"))
-        .otherwise(F.coalesce(*_field_checks(j, typed)))
+        .when(F.col("_j").isNull(), F.lit("not valid JSON"))
+        # Valid JSON whose first non-blank character is '{' is an object.
+        .when(F.substring(F.ltrim(F.col("value")), 1, 1) != "{", F.lit("not a JSON object"))
+        .otherwise(F.coalesce(*_field_checks(typed)))
     )
     readings = [typed[MESSAGE_NAMES[c]].alias(c) for c, _ in READING_FIELDS]
-    return staged.select(
-        *[c for c in messages.columns if c not in ("_j", "_m")], *readings, reason.alias("reason")
-    )
+    row = F.struct(*[F.col(c) for c in messages.columns], *readings, reason.alias("reason"))
+    return kinds.select(F.inline(F.array(row)))
 
 
 def admitted(messages: DataFrame) -> DataFrame:
