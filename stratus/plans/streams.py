@@ -31,8 +31,14 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's feed table as a file stream (each file is one or more micro-batches)."""
-    return feed.read_feed_stream(spark, "parquet", path=folder, pathGlobFilter="feed_messages*")
+    """The folder's feed table as a file stream (each file is one or more micro-batches).
+
+    A file is read by one task, so the messages are spread round-robin before the
+    JSON decoding; a Kafka source gets the same effect from its ``minPartitions``
+    option.
+    """
+    stream = feed.read_feed_stream(spark, "parquet", path=folder, pathGlobFilter="feed_messages*")
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -137,7 +137,9 @@ def upsert(
     rank = list(order) if order else ["_new"]
     latest = latest_per_key(merged, keys, rank).drop("_new")
     staged = scratch_path(spark, "upsert")
-    out = latest.repartition(*partition_by, *keys[:1]) if partition_by else latest.repartition(*keys[:1])
+    # Rebalance on the partition columns: adaptive execution writes a small table
+    # partition as one file and splits a large one into advisory-size files.
+    out = latest.hint("rebalance", *partition_by) if partition_by else latest.hint("rebalance")
     out = out.sortWithinPartitions(*partition_by, *(sort_by or keys))
     writer = out.write.mode("overwrite")
     if partition_by:

@@ -154,7 +154,9 @@ def running_precipitation(
     totals = feed_daily_precipitation(feed.admitted(messages))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tables.upsert(spark, _with_mm(df), table_path, DAY_KEY, partition_by=["year", "month"])
+        rows = _with_mm(df).persist()
+        tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=["year", "month"])
+        rows.unpersist()
 
     return _start(totals, batch, checkpoint, trigger, "update")
 
@@ -167,8 +169,9 @@ def current_conditions_stream(
     latest = feed.admitted(messages).groupBy("wsid").agg(F.max(_latest_reading_struct()).alias("r"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select("wsid", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS[1:]])
+        rows = df.select("wsid", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS[1:]]).persist()
         tables.upsert(spark, rows, table_path, ["wsid"])
+        rows.unpersist()
 
     return _start(latest, batch, checkpoint, trigger, "update")
 
@@ -209,7 +212,9 @@ def late_message_stream(
     counts = late_counts(late_messages(feed.admitted(messages)))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tables.upsert(spark, df, table_path, DAY_KEY, partition_by=["year", "month"])
+        rows = df.persist()
+        tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=["year", "month"])
+        rows.unpersist()
 
     return _start(counts, batch, checkpoint, trigger, "update")
 
@@ -222,7 +227,9 @@ def hourly_count_stream(
     counts = hourly_message_counts(messages)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        tables.upsert(spark, df, table_path, ["topic", "partition", "arrival_hour"])
+        rows = df.persist()
+        tables.upsert(spark, rows, table_path, ["topic", "partition", "arrival_hour"])
+        rows.unpersist()
 
     return _start(counts, batch, checkpoint, trigger, "update")
 
