@@ -14,7 +14,8 @@ from stratus.plans.ingest import DECODE_FEED_MESSAGES_SQL, UPSERT_FEED_INTO_READ
 from stratus.plans.precipitation import ANNUAL_PRECIPITATION_SQL
 from stratus.plans.temperature import DAILY_TEMPERATURE_SQL, MONTHLY_TEMPERATURE_SQL
 from stratus.schemas import DAY_KEY, MONTH_KEY, YEAR_KEY
-from stratus.sources import feed
+from stratus.operators.calendar import month_is_closed, year_is_closed
+from stratus.sources import feed, tables
 
 TEMPERATURE_FIELDS = rollups.TEMPERATURE_FIELDS
 
@@ -200,3 +201,18 @@ select s.* from daily_temp_rollups s
 where not exists (select 1 from c where s.wsid = c.wsid and s.year = c.year and s.month = c.month and s.day = c.day)
 """
 
+
+
+def store_closed_rollups(
+    spark: SparkSession, readings_df: DataFrame, location: str, as_of: dt.datetime | str
+) -> None:
+    """Upsert daily and monthly temperature of closed months and annual precipitation of
+    closed years into the rollup tables under ``location``, for all stations in one job
+    per table. Open periods are never written and stored rows are never deleted, so a
+    rerun leaves the tables unchanged."""
+    daily = temp.daily_temperature(readings_df).where(month_is_closed(as_of))
+    monthly = temp.monthly_temperature(readings_df).where(month_is_closed(as_of))
+    annual = precip.annual_precipitation(precip.daily_precipitation(readings_df)).where(year_is_closed(as_of))
+    tables.upsert(spark, daily, f"{location}/daily_temp_rollups", DAY_KEY, partition_by=["year", "month"])
+    tables.upsert(spark, monthly, f"{location}/monthly_temp_rollups", MONTH_KEY, partition_by=["year"])
+    tables.upsert(spark, annual, f"{location}/annual_precip_rollups", YEAR_KEY, partition_by=["year"])

@@ -54,3 +54,39 @@ def test_served_equals_recomputation_when_nothing_is_stale(spark, sf001):
     fresh = daily.limit(50)
     served = rollups.served(fresh, daily, ["wsid", "year", "month", "day"], rollups.TEMPERATURE_FIELDS).drop("source")
     assert served.exceptAll(daily).count() == 0 and daily.exceptAll(served).count() == 0
+
+
+def test_store_closed_rollups_writes_closed_periods_once(spark, sf001, scratch):
+    from stratus.plans.rollups import store_closed_rollups
+
+    readings = spark.read.parquet(f"{sf001}/hourly_readings.parquet")
+    as_of = "2021-07-01T00:00:00Z"
+    store_closed_rollups(spark, readings, scratch, as_of)
+    first = {t: sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=repr)
+             for t in ["daily_temp_rollups", "monthly_temp_rollups", "annual_precip_rollups"]}
+    store_closed_rollups(spark, readings, scratch, as_of)
+    for t, rows in first.items():
+        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=repr) == rows
+    daily = spark.read.parquet(f"{scratch}/daily_temp_rollups")
+    assert daily.where((F.col("year") == 2021) & (F.col("month") >= 7)).count() == 0
+    assert daily.count() == temp.daily_temperature(readings).where(
+        (F.col("year") < 2021) | ((F.col("year") == 2021) & (F.col("month") < 7))).count()
+    assert spark.read.parquet(f"{scratch}/annual_precip_rollups").where(F.col("year") >= 2021).count() == 0
+
+
+def test_station_file_loader_keeps_last_line_per_id(spark, scratch):
+    import os
+
+    from stratus.sources.stations import load_station_list, read_station_file
+
+    path = os.path.join(scratch, "stations.csv")
+    # Made-up station lines; the second entry for 000001:00001 replaces the first.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('000001:00001,OLD NAME,US,CA,KAAA,1.0,2.0,3.0\n')
+        f.write('000002:00002,"QUOTED, NAME",FR,,,45.5,-1.25,-999.9\r\n')
+        f.write('000001:00001,NEW NAME ,US,CA,KAAA,1.5,2.5,3.5\n')
+    rows = read_station_file(spark, path)
+    assert [r["line_no"] for r in rows.orderBy("line_no").collect()] == [1, 2, 3]
+    table = {r["id"]: r for r in load_station_list(rows).collect()}
+    assert table["000001:00001"]["name"] == "NEW NAME " and table["000001:00001"]["lat"] == 1.5
+    assert table["000002:00002"]["name"] == "QUOTED, NAME" and table["000002:00002"]["elevation"] == -999.9
