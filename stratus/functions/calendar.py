@@ -65,3 +65,15 @@ def hour_start(
 def long_date_label(date: Column | str) -> Column:
     """English long form of a date, for example 'Wednesday, January 01, 2020'."""
     return F.date_format(_col(date), "EEEE, MMMM dd, yyyy")
+
+
+def day_of_year_date(year: Column | str, day_of_year: Column | str) -> Column:
+    """The date of the ``day_of_year``-th day (1-based) of ``year``."""
+    return F.date_add(F.make_date(_col(year), F.lit(1), F.lit(1)), _col(day_of_year) - 1)
+
+
+def month_date(year: Column | str, month: Column | str, day_of_month: Column | str) -> Column:
+    """A date in the given month keeping ``day_of_month``, clamped to the month's last day
+    (the 31st asked of February gives the 28th or 29th)."""
+    first = F.make_date(_col(year), _col(month), F.lit(1))
+    return F.date_add(first, F.least(_col(day_of_month), F.dayofmonth(F.last_day(first))) - 1)

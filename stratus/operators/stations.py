@@ -23,6 +23,11 @@ def station_details(stations: DataFrame) -> DataFrame:
     return station_table(stations).select("id", "name", "country_code", "call_sign", "lat", "long", "elevation")
 
 
+def station(stations: DataFrame, wsid: str) -> DataFrame:
+    """Details of one station (no row for an unknown id): a filter on ``station_details``."""
+    return station_details(stations).where(F.col("id") == F.lit(wsid))
+
+
 def with_station(df: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach the station's columns to every row; rows of unlisted stations are kept.
 

@@ -13,7 +13,7 @@ from stratus.operators import temperature as temp
 from stratus.operators.series import latest_per_key
 from stratus.plans.catalog import table
 from stratus.schemas import READING_COLUMNS, READING_KEY
-from stratus.session import scratch_path
+from stratus.session import remove_own_folder, scratch_path
 from stratus.sources import archive, feed, sinks, stations, tables
 
 
@@ -101,6 +101,7 @@ def load_archive(
         *READING_COLUMNS, archive.archive_arrival(F.col("file_name"), F.col("line_no")).alias("arrival")
     )
     tables.upsert(spark, accepted, table_path, READING_KEY, ["arrival"], partition_by)
+    remove_own_folder(spark, staged)
 
 
 # --- feed ----------------------------------------------------------------------------
@@ -233,6 +234,7 @@ def merge_feed(
         )
     good = decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
     tables.upsert(spark, good, table_path, READING_KEY, ["arrival"], partition_by)
+    remove_own_folder(spark, staged)
 
 
 def publish_readings_as_messages(spark: SparkSession, folder: str) -> DataFrame:

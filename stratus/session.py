@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution (partition
 # coalescing, skew splitting, runtime broadcast conversion) and the Arrow data path.
+# Shuffle partitions start high and are coalesced at run time to about 128 MB each, and
+# scan splits are 256 MB, so a task's input fits executor memory at any table size.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -65,3 +69,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for staged tables and stream state."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (a staged copy).
+
+    Uses the Hadoop file system of the path, so it works on any shared storage.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from stratus.operators.series import latest_per_key
 from stratus.schemas import READING_FIELDS, STATION_FIELDS
-from stratus.session import scratch_path
+from stratus.session import remove_own_folder, scratch_path
 
 ARRIVAL_DDL = "struct<tier:int,at:timestamp,source:string,part:int,pos:bigint>"
 
@@ -150,6 +150,7 @@ def upsert(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    remove_own_folder(spark, staged)
 
 
 def write_rejects(rejects: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -127,3 +127,25 @@ def test_latest_delivery_wins_and_copies_collapse(spark):
     cur = series.current_readings(spark.createDataFrame(data, HOURLY_SCHEMA))
     got = {r["wsid"]: (r["temperature"], r["seq"]) for r in cur.collect()}
     assert got == {"s": (2.0, 3), "s ": (7.0, 4)}
+
+
+def test_calendar_helpers(spark):
+    from stratus.functions import day_of_year_date, month_date
+
+    row = spark.sql("select 1").select(
+        day_of_year_date(F.lit(2020), F.lit(60)).alias("leap"),
+        day_of_year_date(F.lit(2021), F.lit(60)).alias("plain"),
+        month_date(F.lit(2020), F.lit(2), F.lit(31)).alias("feb"),
+        month_date(F.lit(2021), F.lit(4), F.lit(15)).alias("apr"),
+    ).first()
+    assert (row["leap"], row["plain"]) == (dt.date(2020, 2, 29), dt.date(2021, 3, 1))
+    assert (row["feb"], row["apr"]) == (dt.date(2020, 2, 29), dt.date(2021, 4, 15))
+
+
+def test_single_station_lookup(spark, sf001):
+    from stratus.operators.stations import station
+
+    stations = spark.read.parquet(f"{sf001}/weather_stations.parquet")
+    some_id = stations.orderBy("line_no").first()["id"]
+    assert station(stations, some_id).count() == 1
+    assert station(stations, some_id + " ").count() == 0
