@@ -209,3 +209,13 @@ def rain_events(readings: DataFrame) -> DataFrame:
         )
         .drop("_run")
     )
+
+
+def monthly_normals(daily: DataFrame) -> DataFrame:
+    """Each station's normal precipitation per calendar month: the mean over years of its
+    monthly totals (mm), with the number of years that have a total."""
+    return (
+        monthly_precipitation(daily)
+        .groupBy("wsid", "month")
+        .agg(F.avg("precipitation").alias("normal"), F.count("*").alias("years"))
+    )

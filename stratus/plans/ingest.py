@@ -293,3 +293,10 @@ def export_daily_temperature(spark: SparkSession, folder: str, out_path: str) ->
     """Write the daily temperature JSON lines to ``out_path``."""
     sinks.export_json(export_daily_temperature_json(spark, folder), out_path)
 
+
+
+def feed_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of feed message delay per station-month."""
+    from stratus.streaming.feed_jobs import delay_percentiles
+
+    return delay_percentiles(feed.admitted(table(spark, folder, "feed_messages")))

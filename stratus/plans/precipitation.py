@@ -172,3 +172,14 @@ select wsid, min(ts) as start, max(ts) as "end", cast(count(*) as integer) as ho
   sum(t)::bigint as precip_tenths
 from r group by wsid, grp
 """
+
+
+def monthly_precipitation_normals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's normal precipitation per calendar month across years of data."""
+    return precip.monthly_normals(_daily(spark, folder))
+
+
+MONTHLY_PRECIPITATION_NORMALS_SQL = f"""
+select wsid, month, avg(precipitation) as normal, count(*) as years
+from ({MONTHLY_PRECIPITATION_SQL}) group by wsid, month
+"""

@@ -261,3 +261,28 @@ def preview_table_stream(
         )
 
     return _start(messages, batch, checkpoint, trigger)
+
+
+def delay_percentiles(admitted: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th percentile of message delay (arrival minus reading
+    hour, in hours) per station and reading month, with the count and the largest delay.
+
+    Sizes how late data arrives, which decides how long stateful jobs must keep a day
+    open. Messages whose date parts form no real hour have no delay and are left out.
+    """
+    delay = (F.unix_micros("timestamp") - F.unix_micros(hour_start("year", "month", "day", "hour"))) / F.lit(3.6e9)
+    timed = admitted.withColumn("delay_hours", delay).where(F.col("delay_hours").isNotNull())
+    return (
+        timed.groupBy("wsid", "year", "month")
+        .agg(
+            F.count("*").alias("messages"),
+            F.percentile_approx("delay_hours", [0.5, 0.95], accuracy).alias("q"),
+            F.max("delay_hours").alias("max_delay_hours"),
+        )
+        .select(
+            "wsid", "year", "month", "messages",
+            F.col("q")[0].alias("median_delay_hours"),
+            F.col("q")[1].alias("p95_delay_hours"),
+            "max_delay_hours",
+        )
+    )

@@ -14,6 +14,7 @@ from stratus.plans import models as M
 from stratus.plans import quality as Q
 from stratus.plans import stations as ST
 from stratus.plans import temperature as T
+from stratus.plans.catalog import REAL_HOUR_SQL
 from tests.compare import duckdb_result
 
 
@@ -120,3 +121,27 @@ def test_colocated_groups_chain_and_poles(spark):
     )
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in colocated_groups(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "p1": ("p1", 2), "p2": ("p1", 2)}
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_feed_delay_percentiles_within_rank_error(spark, request, folder_name):
+    from stratus.plans import ingest as I
+
+    folder = request.getfixturevalue(folder_name)
+    got = {(r["wsid"], r["year"], r["month"]): r for r in I.feed_delay_percentiles(spark, folder).collect()}
+    exact = duckdb_result(
+        folder,
+        f"""select wsid, year, month, list(d order by d) as d from (
+              select wsid, year, month,
+                (epoch_us("timestamp") - epoch_us(make_timestamp(year, month, day, hour, 0, 0)::timestamptz)) / 3.6e9 as d
+              from ({I.DECODE_FEED_MESSAGES_SQL}) where {REAL_HOUR_SQL}) group by all""",
+    )
+    assert len(got) == len(exact)
+    for row in exact.itertuples(index=False):
+        delays = list(row.d)
+        n = len(delays)
+        g = got[(row.wsid, row.year, row.month)]
+        assert g["messages"] == n and g["max_delay_hours"] == pytest.approx(delays[-1])
+        for q, value in ((0.5, g["median_delay_hours"]), (0.95, g["p95_delay_hours"])):
+            ranks = [i + 1 for i, t in enumerate(delays) if abs(t - value) < 1e-9]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1

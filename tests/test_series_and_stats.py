@@ -35,6 +35,7 @@ CASES = [
     (P.rolling_7day_precipitation, P.ROLLING_7DAY_PRECIPITATION_SQL),
     (P.dry_spells, P.DRY_SPELLS_SQL),
     (P.rain_events, P.RAIN_EVENTS_SQL),
+    (P.monthly_precipitation_normals, P.MONTHLY_PRECIPITATION_NORMALS_SQL),
 ]
 
 
