@@ -91,20 +91,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _touched_filter(new_rows: DataFrame, partition_by: Sequence[str]) -> Column | None:
-    """A literal filter on the partitions the new rows touch (partition values only)."""
+    """A literal filter on the partitions the new rows touch (partition values only).
+
+    One ``IN`` over the partition columns, which partition pruning evaluates against
+    the folder names, so only touched partitions are listed and read.
+    """
     if not partition_by:
         return None
     values = new_rows.select(*partition_by).distinct().collect()
     if not values:
         return F.lit(False)
-    cond = None
-    for row in values:
-        c = None
-        for name in partition_by:
-            term = F.col(name).eqNullSafe(F.lit(row[name]))
-            c = term if c is None else c & term
-        cond = c if cond is None else cond | c
-    return cond
+    if len(partition_by) == 1:
+        name = partition_by[0]
+        present = [row[name] for row in values if row[name] is not None]
+        cond = F.col(name).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(name).isNull()
+        return cond
+    target = F.struct(*[F.col(c).alias(c) for c in partition_by])
+    literals = [F.struct(*[F.lit(row[c]).alias(c) for c in partition_by]) for row in values]
+    return F.coalesce(target.isin(literals), F.lit(False))
 
 
 def upsert(
