@@ -41,6 +41,21 @@ def daily_precipitation_all_deliveries(readings: DataFrame) -> DataFrame:
     return _daily(readings)
 
 
+def precipitation_totals(readings: DataFrame, grain: str = "year") -> DataFrame:
+    """Annual (``grain="year"``) or monthly totals straight from current readings.
+
+    Daily totals are sums of whole tenths, so summing the readings' tenths per month or
+    year gives exactly the sum of the daily totals, and one shuffle less: the period
+    total is aggregated directly after deduplication. Periods whose readings all lack
+    a value have no row.
+    """
+    keys = {"year": ["wsid", "year"], "month": MONTH_KEY}[grain]
+    tenths = latest_values(readings, ["one_hour_precip"]).select(*keys, precip_tenths("one_hour_precip").alias("t"))
+    totals = tenths.where(F.col("t").isNotNull()).groupBy(*keys).agg(F.sum("t").alias("precip_tenths"))
+    out = totals.withColumn("precipitation", F.col("precip_tenths") / F.lit(10.0))
+    return out if grain == "month" else out.drop("precip_tenths")
+
+
 def annual_precipitation(daily: DataFrame) -> DataFrame:
     """Per station-year: sum of daily tenths (null days skipped), then divided by 10."""
     return (

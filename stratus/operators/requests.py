@@ -62,7 +62,7 @@ def answer_precipitation(requests: DataFrame, readings: DataFrame, annual_stored
     top_r = _of_kind(requests, "top_k_precipitation", YEAR_KEY + ["k"])
     a_served = served(
         annual_stored.join(annual_r.select(*YEAR_KEY).distinct(), YEAR_KEY, "left_semi"),
-        precip.annual_precipitation(precip.daily_precipitation(restrict(readings, annual_r, YEAR_KEY))),
+        precip.precipitation_totals(restrict(readings, annual_r, YEAR_KEY), "year"),
         YEAR_KEY,
         ["precipitation"],
     )

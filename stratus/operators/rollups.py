@@ -63,7 +63,7 @@ def materialize_monthly(readings: DataFrame, stored: DataFrame, as_of: dt.dateti
 
 def materialize_annual(readings: DataFrame, stored: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Annual precipitation of closed years upserted into the stored annual totals."""
-    computed = precip.annual_precipitation(precip.daily_precipitation(readings)).where(year_is_closed(as_of))
+    computed = precip.precipitation_totals(readings, "year").where(year_is_closed(as_of))
     return store(stored, computed, YEAR_KEY)
 
 
@@ -101,7 +101,7 @@ def stale_rollups(
     """
     d = temp.daily_temperature(restrict(readings, daily, DAY_KEY))
     m = temp.monthly_temperature(restrict(readings, monthly, MONTH_KEY))
-    a = precip.annual_precipitation(precip.daily_precipitation(restrict(readings, annual, YEAR_KEY)))
+    a = precip.precipitation_totals(restrict(readings, annual, YEAR_KEY), "year")
     return (
         _differences(daily, d, DAY_KEY, TEMPERATURE_FIELDS, "daily")
         .unionByName(_differences(monthly, m, MONTH_KEY, ["high", "low"], "monthly"))

@@ -51,7 +51,7 @@ from hourly_readings group by wsid, year, month, day
 
 def annual_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Per station-year: daily tenths summed, then converted to millimetres."""
-    return precip.annual_precipitation(_daily(spark, folder))
+    return precip.precipitation_totals(readings(spark, folder), "year")
 
 
 ANNUAL_PRECIPITATION_SQL = f"""
@@ -62,7 +62,7 @@ from ({DAILY_PRECIPITATION_SQL}) where precip_tenths is not null group by wsid,
 
 def monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Per station-month: daily tenths summed, in tenths and millimetres."""
-    return precip.monthly_precipitation(_daily(spark, folder))
+    return precip.precipitation_totals(readings(spark, folder), "month")
 
 
 MONTHLY_PRECIPITATION_SQL = f"""
@@ -107,7 +107,7 @@ from ({DAILY_PRECIPITATION_SQL}) where precipitation is not null group by wsid,
 
 def annual_precipitation_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Stations ranked by annual precipitation within each year, wettest first."""
-    return precip.annual_ranking(precip.annual_precipitation(_daily(spark, folder)))
+    return precip.annual_ranking(precip.precipitation_totals(readings(spark, folder), "year"))
 
 
 ANNUAL_PRECIPITATION_RANKING_SQL = f"""

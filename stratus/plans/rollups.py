@@ -52,7 +52,7 @@ where not exists (select 1 from monthly_temp_rollups s where s.wsid = c.wsid and
 
 def annual_precipitation_served(spark: SparkSession, folder: str) -> DataFrame:
     """Annual precipitation as served: the stored total where one exists, else computed."""
-    computed = precip.annual_precipitation(precip.daily_precipitation(readings(spark, folder)))
+    computed = precip.precipitation_totals(readings(spark, folder), "year")
     return rollups.served(table(spark, folder, "annual_precip_rollups"), computed, YEAR_KEY, ["precipitation"])
 
 
@@ -212,7 +212,7 @@ def store_closed_rollups(
     rerun leaves the tables unchanged."""
     daily = temp.daily_temperature(readings_df).where(month_is_closed(as_of))
     monthly = temp.monthly_temperature(readings_df).where(month_is_closed(as_of))
-    annual = precip.annual_precipitation(precip.daily_precipitation(readings_df)).where(year_is_closed(as_of))
+    annual = precip.precipitation_totals(readings_df, "year").where(year_is_closed(as_of))
     tables.upsert(spark, daily, f"{location}/daily_temp_rollups", DAY_KEY, partition_by=["year", "month"])
     tables.upsert(spark, monthly, f"{location}/monthly_temp_rollups", MONTH_KEY, partition_by=["year"])
     tables.upsert(spark, annual, f"{location}/annual_precip_rollups", YEAR_KEY, partition_by=["year"])
