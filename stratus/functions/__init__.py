@@ -9,6 +9,8 @@ from stratus.functions.calendar import (
     long_date_label,
     month_date,
     real_date,
+    utc_date,
+    utc_hour_start,
 )
 from stratus.functions.geo import haversine_km, unit_vector
 from stratus.functions.precipitation import precip_tenths
@@ -22,6 +24,8 @@ __all__ = [
     "is_real_hour",
     "long_date_label",
     "real_date",
+    "utc_date",
+    "utc_hour_start",
     "haversine_km",
     "unit_vector",
     "precip_tenths",

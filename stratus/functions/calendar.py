@@ -77,3 +77,13 @@ def month_date(year: Column | str, month: Column | str, day_of_month: Column | s
     (the 31st asked of February gives the 28th or 29th)."""
     first = F.make_date(_col(year), _col(month), F.lit(1))
     return F.date_add(first, F.least(_col(day_of_month), F.dayofmonth(F.last_day(first))) - 1)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """A timestamp truncated to the start of its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.functions import utc_date
 from stratus.operators import precipitation as precip
 from stratus.operators import temperature as temp
 from stratus.operators.rollups import TEMPERATURE_FIELDS, restrict, served
@@ -93,12 +94,13 @@ def answer_station(requests: DataFrame, stations: DataFrame) -> DataFrame:
 def answer_current(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Current-weather requests: the station's highest-hour reading on the UTC date the
     request was received; no fallback to an earlier day."""
+    received = utc_date("received_at")
     reqs = requests.where(F.col("kind") == "current").select(
         "request_id",
         "wsid",
-        F.year("received_at").alias("year"),
-        F.month("received_at").alias("month"),
-        F.dayofmonth("received_at").alias("day"),
+        F.year(received).alias("year"),
+        F.month(received).alias("month"),
+        F.dayofmonth(received).alias("day"),
     )
     cur = current_readings(restrict(readings, reqs, DAY_KEY))
     w = Window.partitionBy(*DAY_KEY).orderBy(F.col("hour").desc())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.functions import hour_start, precip_tenths
+from stratus.functions import hour_start, precip_tenths, utc_hour_start
 from stratus.operators.rollups import restrict
 from stratus.operators.series import latest_per_key
 from stratus.schemas import DAY_KEY, FEED_ORDER, READING_COLUMNS, READING_KEY
@@ -87,7 +87,7 @@ def late_counts(late: DataFrame) -> DataFrame:
 def hourly_message_counts(messages: DataFrame) -> DataFrame:
     """Messages per topic partition and arrival hour, with how many fail decoding."""
     decoded = feed.decode(messages)
-    return decoded.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("arrival_hour")).agg(
+    return decoded.groupBy("topic", "partition", utc_hour_start("timestamp").alias("arrival_hour")).agg(
         F.count("*").alias("messages"),
         F.count(F.when(F.col("reason").isNotNull(), True)).alias("rejected"),
     )

@@ -150,3 +150,18 @@ def test_single_station_lookup(spark, sf001):
     some_id = stations.orderBy("line_no").first()["id"]
     assert station(stations, some_id).count() == 1
     assert station(stations, some_id + " ").count() == 0
+
+
+def test_utc_parts_do_not_follow_the_session_time_zone(spark):
+    from stratus.functions import utc_date, utc_hour_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = spark.sql("select timestamp'2021-12-31 23:45:00 UTC' as ts").select(
+            utc_date("ts").alias("d"), F.unix_seconds(utc_hour_start("ts")).alias("h")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["d"] == dt.date(2021, 12, 31)
+    assert row["h"] == int(dt.datetime(2021, 12, 31, 23, tzinfo=dt.timezone.utc).timestamp())
