@@ -126,6 +126,18 @@ def feed_arrival() -> Column:
     )
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records (binary key and value) as feed messages with UTF-8 text."""
+    return records.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def read_feed_stream(
     spark: SparkSession,
     source_format: str = "kafka",
@@ -144,14 +156,7 @@ def read_feed_stream(
         if not topics:
             raise ValueError("topics is required for the kafka source")
         raw = spark.readStream.format("kafka").option("subscribe", topics).options(**options).load()
-        return raw.select(
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-        )
+        return kafka_messages(raw)
     if not path:
         raise ValueError("path is required for file sources")
     return spark.readStream.schema(FEED_SCHEMA).format(source_format).options(**options).load(path)

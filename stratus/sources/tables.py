@@ -167,3 +167,15 @@ def write_rejects(rejects: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def hourly_as_deliveries(table: DataFrame) -> DataFrame:
+    """The stored hourly table (one row per reading key, with its ``arrival``) in the
+    delivery shape the reports read: reading columns plus ``seq``.
+
+    Keys are already unique in the stored table, so every row is its key's only
+    delivery and ``seq`` carries no order.
+    """
+    from stratus.schemas import READING_COLUMNS
+
+    return table.select(*READING_COLUMNS, F.lit(0).cast("long").alias("seq"))

@@ -198,3 +198,31 @@ def test_load_archive_and_merge_feed_are_idempotent(spark, scratch, sf0001):
     twice = spark.read.parquet(table_path).select(*READING_COLUMNS).collect()
     assert sorted(map(tuple, merged), key=repr) == sorted(map(tuple, twice), key=repr)
     assert spark.read.parquet(os.path.join(scratch, "feed_rejects")).count() == feed.rejects(msgs).count()
+
+
+def test_kafka_records_become_feed_messages(spark):
+    records = spark.createDataFrame(
+        [(bytearray(b"724940:23234"), bytearray(GOOD.encode()), "weather-raw", 2, 7, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    msgs = feed.kafka_messages(records)
+    assert msgs.schema == FEED_SCHEMA
+    row = feed.admitted(msgs).first()
+    assert (row["wsid"], row["offset"], row["temperature"]) == ("724940:23234", 7, 11.7)
+
+
+def test_stored_hourly_table_feeds_the_reports(spark, sf0001, scratch):
+    from stratus.operators import temperature
+    from stratus.sources import tables
+
+    msgs = spark.read.parquet(f"{sf0001}/feed_messages.parquet")
+    path = os.path.join(scratch, "hourly")
+    I.merge_feed(spark, msgs, path)
+    stored = tables.hourly_as_deliveries(spark.read.parquet(path))
+    from stratus.streaming import feed_jobs
+
+    expected = temperature.daily_temperature(feed_jobs.feed_readings(msgs).withColumn("seq", F.lit(0).cast("long")))
+    got = temperature.daily_temperature(stored)
+    assert got.count() == expected.count() > 0
+    assert got.select("wsid", "year", "month", "day", "high", "low").exceptAll(
+        expected.select("wsid", "year", "month", "day", "high", "low")).count() == 0

@@ -104,3 +104,10 @@ def test_preview_keeps_ten_rows_per_batch(spark, sf0001):
     rows = SM.stream_preview(spark, sf0001)
     per_batch = rows.groupBy("batch_id").count().collect()
     assert per_batch and all(r["count"] <= 10 for r in per_batch)
+
+
+def test_console_preview_runs_to_completion(spark, sf0001):
+    q = feed_jobs.preview_stream(SM.feed_stream(spark, sf0001), n=10, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) > 0
