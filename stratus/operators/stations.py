@@ -115,18 +115,23 @@ def list_conflicts(stations: DataFrame) -> DataFrame:
 def colocated_groups(stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Connected groups of listed stations within ``radius_km`` of each other.
 
-    Candidate pairs come from an equi-join on a 3-D grid over the unit sphere whose
-    cells are as wide as the radius: two stations within the radius lie in the same or
-    adjacent cells, so each station probes 27 cells and no all-pairs product is
-    formed. Exact haversine distance then decides a link, and groups are the
-    connected components, found by iterative minimum-label propagation with the
-    lineage cut by checkpoints. ``group_id`` is the smallest id of the group.
+    Stations at the same position (placeholder coordinates are often shared by many)
+    are first collapsed to one point whose id is their smallest id, so they join the
+    same group without forming pairs. Candidate pairs of distinct points come from an
+    equi-join on a 3-D grid over the unit sphere whose cells are as wide as the radius:
+    two points within the radius lie in the same or adjacent cells, so each point
+    probes 27 cells and no all-pairs product is formed. Exact haversine distance then
+    decides a link, and groups are the connected components, found by iterative
+    minimum-label propagation with the lineage cut by checkpoints. ``group_id`` is the
+    smallest id of the group.
     """
     checkpoint_root(stations.sparkSession)
     table = station_table(stations).where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+    members = table.select("id", "lat", "long")
+    points = members.groupBy("lat", "long").agg(F.min("id").alias("id"))
     cell = radius_km / EARTH_RADIUS_KM
     x, y, z = unit_vector(F.col("lat"), F.col("long"))
-    pts = table.select(
+    pts = points.select(
         "id",
         "lat",
         "long",
@@ -152,9 +157,8 @@ def colocated_groups(stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     edges = pairs.where(
         haversine_km(F.col("alat"), F.col("along"), F.col("lat"), F.col("long")) <= radius_km
     ).select("a", F.col("id").alias("b"))
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).persist()
-    nodes = both.select(F.col("a").alias("id")).distinct()
-    labels = nodes.withColumn("label", F.col("id")).checkpoint()
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    labels = points.select("id", F.col("id").alias("label")).checkpoint()
     while True:
         proposals = both.join(labels.withColumnRenamed("id", "a"), "a").select(
             F.col("b").alias("id"), F.col("label").alias("proposed")
@@ -168,7 +172,7 @@ def colocated_groups(stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
         labels = updated.drop("_old")
         if changed == 0:
             break
-    both.unpersist()
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
-
+    point_labels = points.join(labels, "id").select("lat", "long", "label")
+    grouped = members.join(point_labels, ["lat", "long"]).select("id", "label")
+    sizes = grouped.groupBy("label").agg(F.count("*").alias("group_size")).where(F.col("group_size") >= 2)
+    return grouped.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")

@@ -145,3 +145,15 @@ def test_feed_delay_percentiles_within_rank_error(spark, request, folder_name):
         for q, value in ((0.5, g["median_delay_hours"]), (0.95, g["p95_delay_hours"])):
             ranks = [i + 1 for i, t in enumerate(delays) if abs(t - value) < 1e-9]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_colocated_groups_collapse_shared_positions(spark):
+    # Made-up stations: five share a placeholder position, one sits 5 km away, one far off.
+    rows = [(f"s{i}", "x", None, None, None, 0.0, 0.0, 0.0, i) for i in range(5)]
+    rows += [("t", "x", None, None, None, 0.0, 0.045, 0.0, 10), ("u", "x", None, None, None, 50.0, 50.0, 0.0, 11)]
+    df = spark.createDataFrame(
+        rows,
+        "id string, name string, country_code string, state_code string, call_sign string, lat double, long double, elevation double, line_no bigint",
+    )
+    got = {r["id"]: (r["group_id"], r["group_size"]) for r in colocated_groups(df).collect()}
+    assert got == {**{f"s{i}": ("s0", 6) for i in range(5)}, "t": ("s0", 6)}
