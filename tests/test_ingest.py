@@ -226,3 +226,26 @@ def test_stored_hourly_table_feeds_the_reports(spark, sf0001, scratch):
     assert got.count() == expected.count() > 0
     assert got.select("wsid", "year", "month", "day", "high", "low").exceptAll(
         expected.select("wsid", "year", "month", "day", "high", "low")).count() == 0
+
+
+def test_daily_temperature_json_export_round_trip(spark, sf001, scratch):
+    from stratus.operators import temperature
+
+    out = os.path.join(scratch, "export")
+    I.export_daily_temperature(spark, sf001, out)
+    back = spark.read.json(out, schema="wsid string, year int, month int, day int, high double, low double, "
+                                       "mean double, variance double, stdev double")
+    daily = temperature.daily_temperature(spark.read.parquet(f"{sf001}/hourly_readings.parquet"))
+    assert back.count() == daily.count()
+    assert back.select("wsid", "year", "month", "day").distinct().count() == back.count()
+    assert back.exceptAll(daily).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from stratus.__main__ import available_jobs, main
+
+    assert "daily_temperature" in available_jobs() and "feed_stream" not in available_jobs()
+    out = os.path.join(scratch, "cli")
+    main(["run", "wettest_days_top_k", sf0001, out, "--param", "k=2"])
+    rows = spark.read.parquet(out).collect()
+    assert rows and all(len(r["top"]) <= 2 for r in rows)
