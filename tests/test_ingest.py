@@ -249,3 +249,19 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     main(["run", "wettest_days_top_k", sf0001, out, "--param", "k=2"])
     rows = spark.read.parquet(out).collect()
     assert rows and all(len(r["top"]) <= 2 for r in rows)
+
+
+def test_create_tables_never_drops_data(spark, sf0001, scratch):
+    from stratus.sources import tables
+
+    location = os.path.join(scratch, "tables")
+    first = I.create_weather_tables(spark, sf0001, location)
+    listed = {r["table"]: r for r in first.collect()}
+    assert set(listed) >= {"hourly_readings", "weather_stations", "sky_codes", "daily_temp_rollups",
+                           "monthly_temp_rollups", "annual_precip_rollups"}
+    assert listed["sky_codes"]["rows"] == 20 and listed["weather_stations"]["rows"] > 0
+    spark.sql(f"insert into weather.daily_temp_rollups values ('x', 2020, 1, 1, 1.0, 0.0, 0.5, 0.25, 0.5)")
+    tables.create_tables(spark, "weather", location)
+    assert spark.table("weather.daily_temp_rollups").where("wsid = 'x'").count() == 1
+    again = {r["table"]: r["rows"] for r in I.create_weather_tables(spark, sf0001, location).collect()}
+    assert again["weather_stations"] == listed["weather_stations"]["rows"]

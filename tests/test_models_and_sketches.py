@@ -157,3 +157,17 @@ def test_colocated_groups_collapse_shared_positions(spark):
     )
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in colocated_groups(df).collect()}
     assert got == {**{f"s{i}": ("s0", 6) for i in range(5)}, "t": ("s0", 6)}
+
+
+def test_climate_cluster_profiles_match_sql(spark, sf001):
+    clusters = {r["wsid"]: r for r in M.station_climate_clusters(spark, sf001).collect()}
+    exact = duckdb_result(
+        sf001,
+        """select wsid, avg(temperature) filter (where temperature <> -999.9) as t from (
+             select * from (select *, row_number() over (partition by wsid, year, month, day, hour order by seq desc) rk
+                            from hourly_readings) where rk = 1) where month between 1 and 12 group by wsid""",
+    )
+    expected = {r.wsid: r.t for r in exact.itertuples(index=False) if r.t is not None and r.t == r.t}
+    assert set(clusters) <= set(expected)
+    for wsid, row in clusters.items():
+        assert row["mean_temperature"] == pytest.approx(expected[wsid], rel=1e-9, abs=1e-9)
