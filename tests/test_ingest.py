@@ -265,3 +265,24 @@ def test_create_tables_never_drops_data(spark, sf0001, scratch):
     assert spark.table("weather.daily_temp_rollups").where("wsid = 'x'").count() == 1
     again = {r["table"]: r["rows"] for r in I.create_weather_tables(spark, sf0001, location).collect()}
     assert again["weather_stations"] == listed["weather_stations"]["rows"]
+
+
+def test_scan_archive_numbers_lines_across_blocks(spark, scratch):
+    # Made-up plain archive file large enough to be split into several blocks.
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    lines = [f"{i:06d}:00001,2020,01,01,00,{i % 50}.5,1.0,1000.0,10,1.0,1,0.0,0.0" for i in range(60000)]
+    lines[5] = "header\r"
+    lines[7] = ""
+    with open(os.path.join(folder, "plain.csv"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        got = archive.scan_archive(spark, folder, ".csv")
+        assert got.rdd.getNumPartitions() > 3
+        rows = got.orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["line_no"] for r in rows] == list(range(1, 60001))
+    assert [r["line"] for r in rows] == lines
