@@ -9,13 +9,13 @@ fields or when an integer or decimal field does not parse; there are no range ch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import small_side
 from stratus.operators.partitioning import spread
 from stratus.operators.series import latest_per_key
 from stratus.schemas import READING_COLUMNS, READING_KEY
+from stratus.sources.text import numbered_lines
 
 DATA_SUFFIX = ".csv.gz"
 
@@ -46,35 +46,10 @@ DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 def scan_archive(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> DataFrame:
     """Lines of the files directly inside ``folder`` whose name ends with ``suffix``.
 
-    Returns ``file_name, line_no, line`` with exact 1-based line numbers, reading line
-    by line (no limit on file size). Gzip files are decompressed by the text source;
-    only ``\\n`` ends a line, so a carriage return stays at the end of its line. The
-    number of a line is the count of lines in earlier blocks of its file (blocks
-    ordered by their start offset) plus its position within its block: row ids are
-    consecutive within a block in read order. A final newline makes no extra line.
+    Returns ``file_name, line_no, line`` with exact 1-based line numbers, read line by
+    line (no limit on file size); gzip files are decompressed by the text source.
     """
-    raw = (
-        spark.read.option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "false")
-        .option("lineSep", "\n")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    blocks = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = raw.join(small_side(offsets), ["_path", "_block"])
-    return numbered.select(
-        "file_name",
-        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "line",
-    )
+    return numbered_lines(spark, folder, glob=f"*{suffix}")
 
 
 def data_lines(lines: DataFrame, suffix: str = DATA_SUFFIX) -> DataFrame:

@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from stratus.operators.stations import station_table
 from stratus.schemas import STATION_COLUMNS, STATION_SCHEMA
+from stratus.sources.text import numbered_lines
 
 STATION_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATION_SCHEMA.fields)
 
 
 def read_station_file(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the station list file with their 1-based ``line_no``.
-
-    The list is read whole and split into numbered lines so that a later line can
-    replace an earlier one for the same id; it is a fixed-size dimension file.
-    """
-    text = spark.read.text(path, wholetext=True)
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))).otherwise(parts)
-    numbered = text.select(F.posexplode(lines).alias("pos", "line")).where(F.length(F.trim("line")) > 0)
-    parsed = numbered.select(
-        (F.col("pos") + 1).cast("long").alias("line_no"),
+    """Rows of the station list file with their 1-based ``line_no`` (blank lines skipped),
+    so that a later line can replace an earlier one for the same id."""
+    lines = numbered_lines(spark, path).where(F.length(F.trim("line")) > 0)
+    parsed = lines.select(
+        F.col("line_no").cast("long").alias("line_no"),
         F.from_csv(F.regexp_replace("line", "\r$", ""), STATION_DDL).alias("s"),
     )
     return parsed.select(*[F.col(f"s.{c}").alias(c) for c in STATION_COLUMNS], "line_no")
