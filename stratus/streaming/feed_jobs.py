@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.functions import hour_start, precip_tenths, utc_hour_start
+from stratus.functions import hour_start, precip_tenths, utc_date, utc_hour_start
 from stratus.operators.rollups import restrict
 from stratus.operators.series import latest_per_key
 from stratus.schemas import DAY_KEY, FEED_ORDER, READING_COLUMNS, READING_KEY
@@ -227,8 +227,9 @@ def hourly_count_stream(
     counts = hourly_message_counts(messages)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.persist()
-        tables.upsert(spark, rows, table_path, ["topic", "partition", "arrival_hour"])
+        # Partitioned by arrival date, so a batch rewrites only the days it touched.
+        rows = df.withColumn("arrival_date", utc_date("arrival_hour")).persist()
+        tables.upsert(spark, rows, table_path, ["topic", "partition", "arrival_hour"], partition_by=["arrival_date"])
         rows.unpersist()
 
     return _start(counts, batch, checkpoint, trigger, "update")
