@@ -215,7 +215,8 @@ def merge_feed(
     """Upsert the admitted messages into the hourly table; quarantine the rejects.
 
     Only the partitions the messages touch are rewritten, and merging the same
-    messages again changes nothing (arrival order decides, not write order).
+    messages again changes nothing (arrival order decides, not write order). For a
+    large table pass day partitions, so late messages rewrite days, not months.
     """
     decoded = feed.decode(messages)
     staged = scratch_path(spark, "feed-decode")

@@ -129,6 +129,11 @@ def ingest_stream(
     Rejected messages are quarantined with a reason and the stream keeps running.
     The table keeps each reading's arrival order, so a late message replaces its hour
     only when it is the latest delivery, whatever the batch boundaries.
+
+    Each micro-batch rewrites the partitions it touches, so size ``partition_by`` and
+    the trigger together: for a large table use day partitions
+    (``("year", "month", "day")``) and a trigger of minutes, so a batch rewrites a few
+    days rather than whole months.
     """
     spark = messages.sparkSession
 
