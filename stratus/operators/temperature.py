@@ -91,17 +91,29 @@ def temperature_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
-def hottest_days(readings: DataFrame, n: int) -> DataFrame:
+def hottest_days(readings: DataFrame, n: int, buckets: int = 64) -> DataFrame:
     """For each year, the station-days whose daily high ranks within the top ``n``.
 
     rank = 1 + the number of that year's rows with a strictly greater high, so ties at
-    the cut are all kept. The rank filter becomes a per-task group limit before the
-    shuffle: each input task sends only its own top ``n`` (with ties) per year, so a
-    year never arrives whole in one task.
+    the cut are all kept. Up to Spark's window group-limit threshold the rank filter
+    becomes a per-task limit before the shuffle. Beyond it, each year is first ranked
+    within ``buckets`` hash buckets and only each bucket's top ``n`` (with ties) goes
+    on to the yearly ranking: a row in the year's top ``n`` is always in its bucket's
+    top ``n``, so the result is exact and no year is ranked whole in one task.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     daily = daily_temperature(readings)
+    threshold = int(readings.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if n > threshold:
+        bucket = F.pmod(F.xxhash64("wsid", "month", "day"), F.lit(buckets))
+        in_bucket = Window.partitionBy("year", "_bucket").orderBy(F.col("high").desc())
+        daily = (
+            daily.withColumn("_bucket", bucket)
+            .withColumn("_r", F.rank().over(in_bucket))
+            .where(F.col("_r") <= n)
+            .drop("_bucket", "_r")
+        )
     w = Window.partitionBy("year").orderBy(F.col("high").desc())
     return (
         daily.withColumn("rank", F.rank().over(w))

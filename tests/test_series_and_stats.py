@@ -44,3 +44,12 @@ CASES = [
 def test_job_matches_sql(spark, request, folder_name, job, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_hottest_days_beyond_the_group_limit_threshold(spark, sf001):
+    from stratus.operators.temperature import hottest_days
+
+    readings = spark.read.parquet(f"{sf001}/hourly_readings.parquet")
+    n = 1500
+    sql = T.HOTTEST_STATION_DAYS_TOP_N_SQL.replace(f"rk <= {T.HOTTEST_DAYS}", f"rk <= {n}")
+    assert_same(hottest_days(readings, n, buckets=8), sf001, sql)
