@@ -66,6 +66,7 @@ def rain_classifier(readings: DataFrame, train_years=(2019, 2020), score_years=(
         ]
     )
     model = pipeline.fit(data.where(F.col("year").isin(*train_years)))
+    data.unpersist()
     scored = model.transform(data.where(F.col("year").isin(*score_years)))
     return scored.select(*READING_KEY, vector_to_array("probability")[1].alias("probability"))
 
