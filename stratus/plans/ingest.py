@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions import utc_date
 from stratus.operators import temperature as temp
 from stratus.operators.series import latest_per_key
 from stratus.plans.catalog import table
@@ -228,7 +229,7 @@ def merge_feed(
         )
         tables.upsert(
             spark,
-            bad.withColumn("arrival_date", F.to_date("timestamp")),
+            bad.withColumn("arrival_date", utc_date("timestamp")),
             rejects_path,
             ["topic", "partition", "offset"],
             partition_by=["arrival_date"],

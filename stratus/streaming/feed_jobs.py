@@ -111,7 +111,7 @@ def _quarantine(spark: SparkSession, decoded: DataFrame, rejects_path: str | Non
     if not rejects_path:
         return
     bad = decoded.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "value", "reason", F.to_date("timestamp").alias("arrival_date")
+        "topic", "partition", "offset", "timestamp", "value", "reason", utc_date("timestamp").alias("arrival_date")
     )
     tables.upsert(spark, bad, rejects_path, ["topic", "partition", "offset"], partition_by=["arrival_date"])
 
