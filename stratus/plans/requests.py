@@ -52,7 +52,7 @@ select r.request_id, r.kind, a.wsid is not null as found, a.precipitation, null:
 from query_requests r left join ({ANNUAL_PRECIPITATION_SERVED_SQL}) a on r.wsid = a.wsid and r.year = a.year
 where r.kind = 'annual_precipitation'
 union all
-select r.request_id, r.kind, s.wsid is not null and r.k >= 0, null::double,
+select r.request_id, r.kind, coalesce(s.wsid is not null and r.k >= 0, false), null::double,
   case when s.wsid is not null and r.k >= 0 then s.top[1:r.k] end
 from query_requests r left join s on r.wsid = s.wsid and r.year = s.year
 where r.kind = 'top_k_precipitation'
