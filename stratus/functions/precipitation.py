@@ -11,7 +11,8 @@ def precip_tenths(one_hour_precip: Column | str) -> Column:
 
     Negative values count 0; otherwise the value times 10 is truncated toward zero in
     double precision, per reading (0.29 mm gives 2, so 0.29 + 0.29 totals 4 tenths).
-    Null stays null.
+    Null stays null. Totals of tenths use ``try_sum``, so an absurd value that would
+    overflow a 64-bit total nulls that one total instead of failing the job.
     """
     p = F.col(one_hour_precip) if isinstance(one_hour_precip, str) else one_hour_precip
     return (

@@ -96,7 +96,7 @@ def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     cur = latest_values(readings, ["temperature", "one_hour_precip"]).where(F.col("month").between(1, 12))
     cur = cur.withColumn("t", F.when(F.col("temperature") != MISSING_SENTINEL, F.col("temperature")))
     days = cur.groupBy("wsid", "year", "month", "day").agg(
-        F.sum("t").alias("ts"), F.count("t").alias("tn"), F.sum(precip_tenths("one_hour_precip")).alias("p")
+        F.sum("t").alias("ts"), F.count("t").alias("tn"), F.try_sum(precip_tenths("one_hour_precip")).alias("p")
     )
     months = days.groupBy("wsid", "month").agg(
         (F.sum("ts") / F.sum("tn")).alias("temp"), (F.avg("p") / F.lit(10.0)).alias("precip")

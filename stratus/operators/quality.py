@@ -83,12 +83,12 @@ def precipitation_double_count(readings: DataFrame) -> DataFrame:
     """
     tenths = precip_tenths("one_hour_precip")
     per_key = readings.groupBy(*READING_KEY).agg(
-        F.sum(tenths).alias("all_t"),
+        F.try_sum(tenths).alias("all_t"),
         F.max_by(tenths, "seq").alias("cur_t"),
     )
     per_day = per_key.groupBy(*DAY_KEY).agg(
-        F.sum("all_t").alias("all_deliveries_tenths"),
-        F.sum("cur_t").alias("current_tenths"),
+        F.try_sum("all_t").alias("all_deliveries_tenths"),
+        F.try_sum("cur_t").alias("current_tenths"),
     )
     excess = F.coalesce(F.col("all_deliveries_tenths"), F.lit(0)) - F.coalesce(F.col("current_tenths"), F.lit(0))
     return per_day.withColumn("excess_tenths", excess).where(F.col("excess_tenths") != 0)

@@ -37,7 +37,7 @@ def feed_readings(messages: DataFrame) -> DataFrame:
 
 def feed_daily_precipitation(admitted: DataFrame) -> DataFrame:
     """Per station-day tenths over every admitted delivery, as a per-delivery counter adds them."""
-    return admitted.groupBy(*DAY_KEY).agg(F.sum(precip_tenths("one_hour_precip")).alias("precip_tenths"))
+    return admitted.groupBy(*DAY_KEY).agg(F.try_sum(precip_tenths("one_hour_precip")).alias("precip_tenths"))
 
 
 def _with_mm(df: DataFrame) -> DataFrame:

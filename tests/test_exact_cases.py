@@ -165,3 +165,12 @@ def test_utc_parts_do_not_follow_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["d"] == dt.date(2021, 12, 31)
     assert row["h"] == int(dt.datetime(2021, 12, 31, 23, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_absurd_precipitation_does_not_fail_the_job(spark):
+    # Made-up readings: two absurd values on one day would overflow a 64-bit total.
+    data = [("s", 2020, 1, 1, h, None, None, None, None, None, None, "", p, None, h)
+            for h, p in [(0, 1e300), (1, 1e300), (2, 0.5)]]
+    data.append(("s", 2020, 1, 2, 0, None, None, None, None, None, None, "", 0.5, None, 9))
+    daily = {r["day"]: r["precip_tenths"] for r in precipitation.daily_precipitation(spark.createDataFrame(data, HOURLY_SCHEMA)).collect()}
+    assert daily == {1: None, 2: 5}
