@@ -26,8 +26,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_matches_sql(spark, sf0001, job, sql):
-    assert_same(job(spark, sf0001), sf0001, sql)
+@pytest.mark.parametrize("folder_name", ["sf0001", "odd"])
+def test_stream_matches_sql(spark, request, folder_name, job, sql):
+    folder = request.getfixturevalue(folder_name)
+    assert_same(job(spark, folder), folder, sql)
 
 
 def _split_feed(spark, folder, target, pieces):
