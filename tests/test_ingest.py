@@ -286,3 +286,21 @@ def test_scan_archive_numbers_lines_across_blocks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r["line_no"] for r in rows] == list(range(1, 60001))
     assert [r["line"] for r in rows] == lines
+
+
+def test_publish_to_files_round_trip(spark, sf0001, scratch):
+    readings = spark.read.parquet(f"{sf0001}/hourly_readings.parquet")
+    out = os.path.join(scratch, "published")
+    sinks.publish(sinks.readings_to_messages(readings), "weather-raw", sink_format="json", path=out)
+    back = spark.read.json(out, schema="key string, value string, topic string")
+    assert back.where(F.col("topic") != "weather-raw").count() == 0
+    msgs = back.select(
+        "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), "key", "value",
+    )
+    decoded = feed.decode(msgs)
+    assert decoded.where(F.col("reason").isNotNull()).count() == 0
+    assert decoded.where(F.col("key") != F.col("wsid")).count() == 0
+    complete = readings.dropna(how="any").select(*READING_COLUMNS)
+    got = decoded.select(*READING_COLUMNS)
+    assert got.exceptAll(complete).count() == 0 and complete.exceptAll(got).count() == 0
