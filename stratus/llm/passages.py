@@ -15,7 +15,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.corpus import documents, kept_apart, text_id
@@ -50,7 +50,7 @@ def _stretch_rows(window: int):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(of), part.column(1).take(of)]
                     + [signed(found.anchor[chosen]), signed(found.content[chosen])],
-                    names=["place", "text_id", "anchor", "content"],
+                    names=["place", "spread", "anchor", "content"],
                 )
 
     return rows
@@ -95,7 +95,7 @@ def _open_windows(window: int):
                 of = pa.array(owner[chosen])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(of), part.column(1).take(of), signed(hashes[chosen])],
-                    names=["place", "text_id", "window"],
+                    names=["place", "spread", "window"],
                 )
 
     return rows
@@ -135,53 +135,49 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     Null texts are empty. Documents without an id come last and lose nothing to each other,
     nor do rows that share their id. Texts shorter than a window stay whole.
     """
-    keys = ["place", "text_id"]
+    # Documents without an id share a place; their text's fingerprint spreads them out.
+    keys = ["place", "spread"]
     placed = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place"),
-        text_id().alias("text_id"),
+        F.when(F.col("doc_id").isNull(), text_id()).otherwise(0).alias("spread"),
         "doc_id",
         "text",
     )
+    # One thin row per document and stretch: even a passage that every document holds makes
+    # a group of no more rows than there are documents, a small part of all stretches.
+    anchor, edge = Window.partitionBy("anchor"), Window.partitionBy("window")
     rows = placed.select(*keys, "text").mapInArrow(
-        _stretch_rows(window), "place long, text_id long, anchor long, content long"
-    )
-    shared = (
-        rows.groupBy("anchor")
-        .agg(
-            F.min("place").alias("first_place"),
-            F.max("place").alias("last_place"),
-            (F.min("content") != F.max("content")).alias("branches"),
-        )
-        .where("first_place < last_place")
-        .select("anchor", "first_place", "branches")
+        _stretch_rows(window), "place long, spread long, anchor long, content long"
     )
+    shared = rows.select(
+        *keys,
+        "content",
+        F.min("place").over(anchor).alias("first_place"),
+        F.max("place").over(anchor).alias("last_place"),
+        (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("branches"),
+    ).where("first_place < last_place and (branches or place > first_place)")
     # Without a branch all occurrences are equal, and all but the earliest document's go.
     settled = kept_apart(
-        rows.join(shared, "anchor")
-        .where("branches or place > first_place")
-        .groupBy(*keys)
-        .agg(
+        shared.groupBy(*keys).agg(
             F.collect_list(F.when(~F.col("branches"), F.col("content"))).alias("repeated"),
             F.collect_list(F.when(F.col("branches"), F.col("content"))).alias("branching"),
         )
     )
-    edges = kept_apart(
-        placed.select(*keys, "text")
-        .join(settled.where(F.size("branching") > 0).select(*keys, "branching"), keys)
-        .select(*keys, "text", "branching")
-        .mapInArrow(_open_windows(window), "place long, text_id long, window long")
+    # Both joins below deal out the texts alike, so that they are moved only once.
+    edges = (
+        placed.join(settled.where(F.size("branching") > 0).select(*keys, "branching"), keys)
+        .select(*keys, "doc_id", "text", "branching")
+        .mapInArrow(_open_windows(window), "place long, spread long, window long")
     )
-    earliest = (
-        edges.groupBy("window")
-        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
-        .where("first_place < last_place")
-        .select("window", "first_place")
+    single = (
+        edges.withColumn("first_place", F.min("place").over(edge))
+        .where("place > first_place")
+        .groupBy(*keys)
+        .agg(F.collect_list("window").alias("windows"))
     )
-    single = edges.join(earliest, "window").where("place > first_place")
-    single = single.groupBy(*keys).agg(F.collect_list("window").alias("windows"))
-    found = settled.select(*keys, "repeated").join(single, keys, "left")
     return (
-        placed.join(found, keys, "left")
+        placed.join(settled.select(*keys, "repeated"), keys, "left")
+        .join(single, keys, "left")
         .select("doc_id", "text", "repeated", "windows")
         .mapInArrow(
             _without_passages(window),
