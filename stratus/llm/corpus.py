@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.plans.catalog import table
-from stratus.session import checkpoint_root
+from stratus.session import scratch_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +28,10 @@ def document_key() -> Column:
 
 
 def kept_apart(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the session's shared checkpoint folder and go on from the stored rows.
+    """Store ``df`` as a table in the session's shared checkpoint folder and go on from there.
 
     What follows neither repeats the work behind ``df`` nor depends on the executors that did it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

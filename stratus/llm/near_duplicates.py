@@ -1,12 +1,12 @@
 """Joining documents whose word five-grams have a Jaccard similarity of 0.8 or more.
 
 Documents with equal five-grams are one text, compared once. Texts meet when a band of their
-MinHash values agrees. Of the texts in a band's bucket each is compared with one leader,
-another one in every bucket, so a bucket costs as many pairs as it has texts. A pair's MinHash
-values are read a few at a time, and the pair is dropped as soon as the probability that it
-reaches the threshold, given the agreement so far, is negligible; the rest are decided by
-their five-grams. Texts of a bucket that this leaves in different groups are then compared
-with each other, so that no link goes missing for want of a leader.
+MinHash values agrees. In the bucket of a band all texts are compared if they are few; in a
+larger one each text is compared with a leader, another one in every bucket, and with the
+next few in the order of other MinHash values, so a bucket costs a few pairs for each of its
+texts. A pair's MinHash values are read a few at a time, and the pair is dropped as soon as
+the probability that it reaches the threshold, given the agreement so far, is negligible; the
+rest are decided by their five-grams.
 """
 
 from __future__ import annotations
@@ -25,13 +25,14 @@ from stratus.llm.words import Words, mixed, run_hashes, run_starts, signed, slic
 SHINGLE = 5
 THRESHOLD = 0.8
 
-# A pair at the threshold agrees in some band with probability 1 - (1 - 0.8**4)**30, that is
-# all but one in ten million.
-BANDS, BAND_ROWS = 30, 4
+# A pair at the threshold agrees in no band with probability (1 - 0.8**5)**25, five in 100,000.
+BANDS, BAND_ROWS = 25, 5
+# Buckets of up to this many texts compare all of them.
+SMALL_BUCKET = 8
 
 # A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-5
-_STEP = 12
+_STEP = 25
 
 _HASHES = BANDS * BAND_ROWS
 _LAST = 2**63 - 1
@@ -138,10 +139,6 @@ def _pruned(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return kept_apart(whole.mapInArrow(_likely, f"a {_KEY}, b {_KEY}, agreeing long"))
 
 
-def _pair(one: str, other: str) -> list:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-
-
 def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs whose two texts are not yet known to be in one group."""
     roots = [labels.select(F.col("node").alias(key), F.col("root").alias(f"root_{key}")) for key in ("a", "b")]
@@ -171,20 +168,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.first("signature").alias("signature"),
         )
     )
+    values = [F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS) for i in range(BANDS)]
     bands = [
-        F.xxhash64(F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS), F.lit(i)) for i in range(BANDS)
+        F.struct(F.xxhash64(value, F.lit(i)).alias("band"), following.alias("order"))
+        for i, (value, following) in enumerate(zip(values, values[1:] + values[:1]))
     ]
-    met = classes.select("node", F.explode(F.array(*bands)).alias("band"))
-    leaders = met.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("node", "band").alias("lot"), "node")).alias("leader"), F.count(F.lit(1)).alias("n")
+    bucket = Window.partitionBy("band")
+    ordered = bucket.orderBy("order", "node")
+    size = F.count(F.lit(1)).over(bucket)
+    leader = F.min(F.struct(F.xxhash64("node", "band"), "node")).over(bucket)["node"]
+    following = [F.lead("node", i).over(ordered) for i in range(1, SMALL_BUCKET)]
+    partners = F.when(size <= SMALL_BUCKET, F.array(*following)).otherwise(F.array(leader, *following[:3]))
+    met = (
+        classes.select("node", F.inline(F.array(*bands)))
+        .select("node", partners.alias("partners"))
+        .select("node", F.explode("partners").alias("partner"))
+        .where("partner is not null and node != partner")
+        .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+        .distinct()
     )
-    shared = kept_apart(met.join(leaders.where("n > 1"), "band").select("band", "node", F.col("leader.node").alias("leader")))
-    likely = _pruned(shared.where("node != leader").select(*_pair("node", "leader")).distinct(), classes)
+    likely = _pruned(met, classes)
 
     # Every text's most similar partner first: that settles nearly all groups.
     sides = likely.select(F.col("a").alias("node"), "a", "b", "agreeing").union(likely.select("b", "a", "b", "agreeing"))
     best = sides.groupBy("node").agg(F.max(F.struct("agreeing", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    needed = shared.select("node").distinct()
+    needed = sides.select("node").distinct()
     texts = kept_apart(
         thin.select(F.struct("place", "text_id").alias("node"), "text").join(needed, "node").dropDuplicates(["node"])
     )
@@ -192,22 +200,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = components(links)
     links = links.union(_compared(_apart(likely.join(best, ["a", "b"], "left_anti"), labels), texts))
     labels = components(links)
-    # Texts of one bucket that are still in different groups and never met as leader and led.
-    grouped = shared.join(labels, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    mixed_bands = grouped.groupBy("band").agg((F.min("root") != F.max("root")).alias("several")).where("several")
-    grouped = kept_apart(grouped.join(mixed_bands, "band").select("band", "node", "root"))
-    rest = (
-        grouped.alias("x")
-        .join(grouped.alias("y"), "band")
-        .where("x.root < y.root")
-        .select(*_pair("x.node", "y.node"))
-        .distinct()
-        .join(likely, ["a", "b"], "left_anti")
-    )
-    more = _compared(_pruned(rest, classes), texts)
-    if not more.isEmpty():
-        links = links.union(more)
-        labels = components(links)
     degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n_links"))
     known = classes.join(labels, "node", "left").join(degrees, "node", "left")
     return signatures.select("place", "text_id", "shingles").join(
