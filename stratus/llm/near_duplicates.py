@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stratus.llm.components import components
 from stratus.llm.corpus import documents, kept_apart, text_id
 from stratus.llm.words import Words, mixed, run_hashes, run_starts, signed, slices, split_words
+from stratus.operators.joins import small_side
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Every text's most similar partner first: that settles nearly all groups.
     sides = likely.select(F.col("a").alias("node"), "a", "b", "agreeing").union(likely.select("b", "a", "b", "agreeing"))
     best = sides.groupBy("node").agg(F.max(F.struct("agreeing", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    needed = sides.select("node").distinct()
+    needed = small_side(kept_apart(sides.select("node").distinct()))
     texts = kept_apart(
         thin.select(F.struct("place", "text_id").alias("node"), "text").join(needed, "node").dropDuplicates(["node"])
     )
