@@ -5,6 +5,7 @@ from stratus.functions.calendar import (
     days_in_month,
     hour_start,
     is_real_date,
+    has_real_parts,
     is_real_hour,
     long_date_label,
     month_date,
@@ -13,7 +14,7 @@ from stratus.functions.calendar import (
     utc_hour_start,
 )
 from stratus.functions.geo import haversine_km, unit_vector
-from stratus.functions.precipitation import precip_tenths
+from stratus.functions.precipitation import precip_tenths, total_tenths
 
 __all__ = [
     "day_of_year_date",
@@ -21,6 +22,7 @@ __all__ = [
     "month_date",
     "hour_start",
     "is_real_date",
+    "has_real_parts",
     "is_real_hour",
     "long_date_label",
     "real_date",
@@ -29,4 +31,5 @@ __all__ = [
     "haversine_km",
     "unit_vector",
     "precip_tenths",
+    "total_tenths",
 ]

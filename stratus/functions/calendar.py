@@ -38,6 +38,15 @@ def is_real_date(year: Column | str, month: Column | str, day: Column | str) ->
     return F.coalesce(valid, F.lit(False))
 
 
+def has_real_parts(
+    year: Column | str, month: Column | str, day: Column | str, hour: Column | str
+) -> Column:
+    """True when month, day and hour exist in the calendar, whatever the year."""
+    m, d, h = _col(month), _col(day), _col(hour)
+    valid = m.between(1, 12) & (d >= 1) & (d <= days_in_month(year, m)) & h.between(0, 23)
+    return F.coalesce(valid, F.lit(False))
+
+
 def is_real_hour(
     year: Column | str, month: Column | str, day: Column | str, hour: Column | str
 ) -> Column:

@@ -11,8 +11,7 @@ def precip_tenths(one_hour_precip: Column | str) -> Column:
 
     Negative values count 0; otherwise the value times 10 is truncated toward zero in
     double precision, per reading (0.29 mm gives 2, so 0.29 + 0.29 totals 4 tenths).
-    Null stays null. Totals of tenths use ``try_sum``, so an absurd value that would
-    overflow a 64-bit total nulls that one total instead of failing the job.
+    Null stays null. Sum them with ``total_tenths``, which absurd values cannot make fail.
     """
     p = F.col(one_hour_precip) if isinstance(one_hour_precip, str) else one_hour_precip
     return (
@@ -20,3 +19,9 @@ def precip_tenths(one_hour_precip: Column | str) -> Column:
         .when(p < 0, F.lit(0).cast("long"))
         .otherwise(F.floor(p * F.lit(10.0)).cast("long"))
     )
+
+
+def total_tenths(tenths: Column | str) -> Column:
+    """Sum of tenths, null without any value. A sum beyond the range of a long stays at its
+    end, so that totals built on it never come out smaller for it."""
+    return F.coalesce(F.try_sum(tenths), F.when(F.count(tenths) > 0, F.lit(2**63 - 1)))

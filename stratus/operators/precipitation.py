@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import hour_start, is_real_hour, precip_tenths, real_date
+from stratus.functions import hour_start, is_real_hour, precip_tenths, total_tenths, real_date
 from stratus.operators.series import latest_values
 from stratus.schemas import DAY_KEY, MONTH_KEY
 
@@ -23,7 +23,7 @@ def tenths_per_reading(readings: DataFrame) -> DataFrame:
 def _daily(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*DAY_KEY)
-        .agg(F.try_sum(precip_tenths("one_hour_precip")).alias("precip_tenths"))
+        .agg(total_tenths(precip_tenths("one_hour_precip")).alias("precip_tenths"))
         .withColumn("precipitation", F.col("precip_tenths") / F.lit(10.0))
     )
 
@@ -51,7 +51,7 @@ def precipitation_totals(readings: DataFrame, grain: str = "year") -> DataFrame:
     """
     keys = {"year": ["wsid", "year"], "month": MONTH_KEY}[grain]
     tenths = latest_values(readings, ["one_hour_precip"]).select(*keys, precip_tenths("one_hour_precip").alias("t"))
-    totals = tenths.where(F.col("t").isNotNull()).groupBy(*keys).agg(F.try_sum("t").alias("precip_tenths"))
+    totals = tenths.where(F.col("t").isNotNull()).groupBy(*keys).agg(total_tenths("t").alias("precip_tenths"))
     out = totals.withColumn("precipitation", F.col("precip_tenths") / F.lit(10.0))
     return out if grain == "month" else out.drop("precip_tenths")
 
@@ -61,7 +61,7 @@ def annual_precipitation(daily: DataFrame) -> DataFrame:
     return (
         daily.where(F.col("precip_tenths").isNotNull())
         .groupBy("wsid", "year")
-        .agg((F.try_sum("precip_tenths") / F.lit(10.0)).alias("precipitation"))
+        .agg((total_tenths("precip_tenths") / F.lit(10.0)).alias("precipitation"))
     )
 
 
@@ -70,7 +70,7 @@ def monthly_precipitation(daily: DataFrame) -> DataFrame:
     return (
         daily.where(F.col("precip_tenths").isNotNull())
         .groupBy(*MONTH_KEY)
-        .agg(F.try_sum("precip_tenths").alias("precip_tenths"))
+        .agg(total_tenths("precip_tenths").alias("precip_tenths"))
         .withColumn("precipitation", F.col("precip_tenths") / F.lit(10.0))
     )
 
@@ -80,7 +80,7 @@ def mean_precipitation(daily: DataFrame, grain: str = "month") -> DataFrame:
     keys = {"month": MONTH_KEY, "year": ["wsid", "year"]}[grain]
     return (
         daily.groupBy(*keys)
-        .agg(F.count("*").alias("days"), F.try_sum("precip_tenths").alias("_tenths"))
+        .agg(F.count("*").alias("days"), total_tenths("precip_tenths").alias("_tenths"))
         .select(
             *keys,
             "days",
@@ -220,7 +220,7 @@ def rain_events(readings: DataFrame) -> DataFrame:
             F.min("ts").alias("start"),
             F.max("ts").alias("end"),
             F.count("*").cast("int").alias("hours"),
-            F.try_sum(precip_tenths("one_hour_precip")).alias("precip_tenths"),
+            total_tenths(precip_tenths("one_hour_precip")).alias("precip_tenths"),
         )
         .drop("_run")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import hour_start, is_real_hour, precip_tenths
+from stratus.functions import has_real_parts, hour_start, is_real_hour, precip_tenths, total_tenths
 from stratus.schemas import DAY_KEY, READING_COLUMNS, READING_KEY
 
 
@@ -47,7 +47,7 @@ def missing_hour_gaps(readings: DataFrame, g: int) -> DataFrame:
 
 def invalid_dates(readings: DataFrame) -> DataFrame:
     """Every stored row whose date parts do not form a real calendar hour."""
-    return readings.where(~is_real_hour("year", "month", "day", "hour")).select(
+    return readings.where(~has_real_parts("year", "month", "day", "hour")).select(
         "seq", "wsid", "year", "month", "day", "hour"
     )
 
@@ -57,14 +57,15 @@ def delivery_audit(readings: DataFrame) -> DataFrame:
 
     Rows with equal ``seq`` are copies. An hour is redelivered when it has two or more
     distinct ``seq``, and corrected when those deliveries differ in a value (nulls
-    equal to nulls). Both are decided per hour first, with partial aggregation before
-    each shuffle, then summed per day.
+    equal to nulls). Copies are counted first, then hours, then days; of a delivery's
+    values only a fingerprint is moved.
     """
-    values = F.struct(*[c for c in READING_COLUMNS if c not in READING_KEY])
-    per_hour = readings.groupBy(*READING_KEY).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("seq").alias("seqs"),
-        F.count_distinct(values).alias("versions"),
+    values = F.xxhash64(*[F.struct(F.col(c), F.col(c).isNull()) for c in READING_COLUMNS if c not in READING_KEY])
+    per_delivery = readings.groupBy(*READING_KEY, "seq").agg(F.count("*").alias("rows"), F.min(values).alias("version"))
+    per_hour = per_delivery.groupBy(*READING_KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("seqs"),
+        F.when(F.min("version") != F.max("version"), 2).otherwise(1).alias("versions"),
     )
     return per_hour.groupBy(*DAY_KEY).agg(
         F.sum("rows").alias("deliveries"),
@@ -83,12 +84,12 @@ def precipitation_double_count(readings: DataFrame) -> DataFrame:
     """
     tenths = precip_tenths("one_hour_precip")
     per_key = readings.groupBy(*READING_KEY).agg(
-        F.try_sum(tenths).alias("all_t"),
+        total_tenths(tenths).alias("all_t"),
         F.max_by(tenths, "seq").alias("cur_t"),
     )
     per_day = per_key.groupBy(*DAY_KEY).agg(
-        F.try_sum("all_t").alias("all_deliveries_tenths"),
-        F.try_sum("cur_t").alias("current_tenths"),
+        total_tenths("all_t").alias("all_deliveries_tenths"),
+        total_tenths("cur_t").alias("current_tenths"),
     )
     excess = F.coalesce(F.col("all_deliveries_tenths"), F.lit(0)) - F.coalesce(F.col("current_tenths"), F.lit(0))
     return per_day.withColumn("excess_tenths", excess).where(F.col("excess_tenths") != 0)

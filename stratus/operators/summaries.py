@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import precip_tenths
+from stratus.functions import precip_tenths, total_tenths
 from stratus.operators.joins import small_side
 from stratus.operators.series import latest_values
 from stratus.operators.stations import station_table
@@ -30,7 +30,7 @@ def _days(readings: DataFrame) -> DataFrame:
         F.avg("temperature").alias("mean"),
         F.sum("temperature").alias("t_sum"),
         F.count("temperature").alias("t_n"),
-        F.try_sum("tenths").alias("tenths"),
+        total_tenths("tenths").alias("tenths"),
     )
 
 
@@ -53,7 +53,7 @@ def monthly_climate_summary(readings: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             (F.sum("t_sum") / F.sum("t_n")).alias("mean"),
-            (F.try_sum("tenths") / F.lit(10.0)).alias("precipitation"),
+            (total_tenths("tenths") / F.lit(10.0)).alias("precipitation"),
             F.count("*").alias("days"),
             F.count(F.when(F.col("tenths") > 0, True)).alias("wet_days"),
         )
@@ -73,7 +73,7 @@ def country_monthly_summary(readings: DataFrame, stations: DataFrame) -> DataFra
         .agg(
             F.sum("temperature").alias("t_sum"),
             F.count("temperature").alias("t_n"),
-            F.try_sum("tenths").alias("tenths"),
+            total_tenths("tenths").alias("tenths"),
         )
     )
     countries = station_table(stations).where(F.col("country_code").isNotNull()).select(

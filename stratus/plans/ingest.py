@@ -259,23 +259,28 @@ where rk = 1
 """
 
 
-def create_weather_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def create_weather_tables(
+    spark: SparkSession, folder: str, location: str | None = None, database: str = "weather"
+) -> DataFrame:
     """Create the weather tables (if missing) and fill the dimensions from ``folder``.
 
-    Tables live under ``location`` (default: a new folder under the checkpoint root).
+    Tables live under ``location``. Without one, a new folder under the checkpoint root and
+    a database of its own are used.
     The station table and sky codes are loaded; existing data is never dropped.
     Returns the list of tables with their keys, partitioning and row counts.
     """
-    location = location or scratch_path(spark, "weather-tables")
-    created = tables.create_tables(spark, "weather", location)
+    if location is None:
+        location = scratch_path(spark, "weather-tables")
+        database = f"{database}_{location.rpartition('-')[2]}"
+    created = tables.create_tables(spark, database, location)
     station_rows = stations.load_station_list(table(spark, folder, "weather_stations"))
     tables.upsert(spark, station_rows, f"{location}/weather_stations", ["id"])
     tables.upsert(spark, table(spark, folder, "sky_codes"), f"{location}/sky_codes", ["code"])
-    spark.catalog.refreshTable("weather.weather_stations")
-    spark.catalog.refreshTable("weather.sky_codes")
+    spark.catalog.refreshTable(f"{database}.weather_stations")
+    spark.catalog.refreshTable(f"{database}.sky_codes")
     counts = {
-        "weather_stations": spark.table("weather.weather_stations").count(),
-        "sky_codes": spark.table("weather.sky_codes").count(),
+        "weather_stations": spark.table(f"{database}.weather_stations").count(),
+        "sky_codes": spark.table(f"{database}.sky_codes").count(),
     }
     count_rows = spark.createDataFrame(list(counts.items()), "table string, rows bigint")
     return created.join(count_rows, "table", "left").select(

@@ -46,7 +46,7 @@ def invalid_reading_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INVALID_READING_DATES_SQL = f"""
-select seq, wsid, year, month, day, hour from hourly_readings where not {REAL_HOUR_SQL}
+select seq, wsid, year, month, day, hour from hourly_readings where not {REAL_HOUR_SQL.replace("year between 1 and 9999 and ", "")}
 """
 
 

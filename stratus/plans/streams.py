@@ -29,15 +29,20 @@ from stratus.streaming import feed_jobs
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# A folder's feed spans few messages a day, so its tables are kept by month.
+MONTHS = ("year", "month")
+
 
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's feed table as a file stream (each file is one or more micro-batches).
 
     A file is read by one task, so the messages are spread round-robin before the
     JSON decoding; a Kafka source gets the same effect from its ``minPartitions``
-    option.
+    option. The table may be one file or a folder of part files; a missing table raises.
     """
-    stream = feed.read_feed_stream(spark, "parquet", path=folder, pathGlobFilter="feed_messages*")
+    path = f"{folder.rstrip('/')}/feed_messages.parquet"
+    spark.read.parquet(path)
+    stream = feed.read_feed_stream(spark, "parquet", path=f"{path}*")
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
@@ -53,7 +58,7 @@ def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table built by the ingest stream: latest admitted delivery per key."""
     root = scratch_path(spark, "stream-ingest")
     q = feed_jobs.ingest_stream(
-        feed_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint", f"{root}/rejects", AVAILABLE_NOW
+        feed_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint", f"{root}/rejects", AVAILABLE_NOW, MONTHS
     )
     q.awaitTermination()
     return _read(spark, f"{root}/hourly", READING_SCHEMA)
@@ -72,7 +77,9 @@ where rk = 1
 def stream_daily_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Running daily precipitation from the feed, every admitted delivery counting."""
     root = scratch_path(spark, "stream-precip")
-    q = feed_jobs.running_precipitation(feed_stream(spark, folder), f"{root}/daily", f"{root}/checkpoint", AVAILABLE_NOW)
+    q = feed_jobs.running_precipitation(
+        feed_stream(spark, folder), f"{root}/daily", f"{root}/checkpoint", AVAILABLE_NOW, MONTHS
+    )
     q.awaitTermination()
     return _read(spark, f"{root}/daily", DAILY_PRECIPITATION_SCHEMA)
 
@@ -105,7 +112,7 @@ def stream_daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Daily temperature statistics from the feed, corrections replacing their hour."""
     root = scratch_path(spark, "stream-daily-temp")
     q = feed_jobs.daily_temperature_stream(
-        feed_stream(spark, folder), f"{root}/daily", f"{root}/readings", f"{root}/checkpoint", AVAILABLE_NOW
+        feed_stream(spark, folder), f"{root}/daily", f"{root}/readings", f"{root}/checkpoint", AVAILABLE_NOW, MONTHS
     )
     q.awaitTermination()
     return _read(spark, f"{root}/daily", DAILY_TEMPERATURE_SCHEMA)
@@ -127,7 +134,9 @@ LATE_COUNTS_SCHEMA = T.StructType(
 def stream_late_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per station-day, feed messages arriving more than a day after their reading hour."""
     root = scratch_path(spark, "stream-late")
-    q = feed_jobs.late_message_stream(feed_stream(spark, folder), f"{root}/late", f"{root}/checkpoint", AVAILABLE_NOW)
+    q = feed_jobs.late_message_stream(
+        feed_stream(spark, folder), f"{root}/late", f"{root}/checkpoint", AVAILABLE_NOW, MONTHS
+    )
     q.awaitTermination()
     return _read(spark, f"{root}/late", LATE_COUNTS_SCHEMA)
 
@@ -195,7 +204,7 @@ def backfill_archive_and_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
     tables.upsert(spark, accepted, f"{root}/hourly", READING_KEY, ["arrival"], ["year", "month"])
     q = feed_jobs.ingest_stream(
-        feed_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint", f"{root}/feed_rejects", AVAILABLE_NOW
+        feed_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint", f"{root}/feed_rejects", AVAILABLE_NOW, MONTHS
     )
     q.awaitTermination()
     return _read(spark, f"{root}/hourly", READING_SCHEMA)

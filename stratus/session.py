@@ -85,3 +85,29 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file on any shared storage. It appears whole or not at all."""
+    jvm = spark.sparkContext._jvm
+    target, started = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}.tmp"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(started)
+    out.write(text.encode())
+    out.close()
+    fs.rename(started, target)
+
+
+def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The small text files that ``write_text`` finished in a folder, by name; none if it is missing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    texts = {}
+    for status in fs.listStatus(root) if fs.exists(root) else ():
+        name = status.getPath().getName()
+        if not name.endswith(".tmp"):
+            stream = fs.open(status.getPath())
+            texts[name] = bytes(stream.readAllBytes()).decode()
+            stream.close()
+    return texts

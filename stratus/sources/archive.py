@@ -38,9 +38,9 @@ ARCHIVE_FIELDS = [
 MIN_FIELDS = 13
 
 # Optional sign and digits (zero padding allowed), with spaces around.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # A finite decimal: digits with an optional fraction and exponent, with spaces around.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def scan_archive(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> DataFrame:

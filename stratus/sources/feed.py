@@ -72,13 +72,20 @@ def decode(messages: DataFrame) -> DataFrame:
     ``reason`` stays above it instead of being pushed down and re-running the parse
     inside the filter once per reference.
     """
-    parsed = spread(messages).withColumn("_j", F.expr("try_parse_json(value)")).withColumn(
+    # Parsing stops at the end of the first value. Only a value that is complete both as an
+    # array's element and as an object's field has nothing but white space around it.
+    parsed = spread(messages).withColumn(
+        "_j",
+        F.expr(
+            """if(try_parse_json('{"v":' || value || '}') is null, null, try_parse_json('[' || value || ']'))"""
+        ),
+    ).withColumn(
         "_m", F.from_json("value", MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false"})
     )
     kinds = parsed.select(
         "*",
         *[
-            F.expr(f"schema_of_variant(variant_get(_j, '$.{MESSAGE_NAMES[c]}'))").alias(f"_k_{MESSAGE_NAMES[c]}")
+            F.expr(f"schema_of_variant(variant_get(_j, '$[0].{MESSAGE_NAMES[c]}'))").alias(f"_k_{MESSAGE_NAMES[c]}")
             for c, _ in READING_FIELDS
         ],
     )
@@ -87,8 +94,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull(), F.lit("null value"))
         .when(F.trim(F.col("value")) == "", F.lit("empty value"))
         .when(F.col("_j").isNull(), F.lit("not valid JSON"))
-        # Valid JSON whose first non-blank character is '{' is an object.
-        .when(F.substring(F.ltrim(F.col("value")), 1, 1) != "{", F.lit("not a JSON object"))
+        .when(~F.expr("schema_of_variant(variant_get(_j, '$[0]'))").startswith("OBJECT"), F.lit("not a JSON object"))
         .otherwise(F.coalesce(*_field_checks(typed)))
     )
     readings = [typed[MESSAGE_NAMES[c]].alias(c) for c, _ in READING_FIELDS]

@@ -9,6 +9,8 @@ Rerunning an upsert with the same rows leaves the table unchanged.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from stratus.operators.series import latest_per_key
 from stratus.schemas import READING_FIELDS, STATION_FIELDS
-from stratus.session import remove_own_folder, scratch_path
+from stratus.session import read_texts, remove_own_folder, scratch_path, write_text
 
 ARRIVAL_DDL = "struct<tier:int,at:timestamp,source:string,part:int,pos:bigint>"
 
@@ -58,9 +60,21 @@ WEATHER_TABLES = {
 }
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    """The folder that the catalog holds for a table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return details.where("col_name = 'Location'").first()["data_type"]
+
+
+def _same_folder(one: str, other: str) -> bool:
+    return one.removeprefix("file:").replace("//", "/").rstrip("/") == other.removeprefix("file:").replace("//", "/").rstrip("/")
+
+
 def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
     """Create the database and the weather tables if they do not exist; never drop data.
 
+    A table that exists at another location raises, because rows written to the new one
+    would not be seen under the table's name.
     Returns one row per table: name, key, partition columns and location.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/{database}.db'")
@@ -71,6 +85,9 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet {part} LOCATION '{path}'"
         )
+        held = _location(spark, f"`{database}`.`{name}`")
+        if not _same_folder(held, path):
+            raise ValueError(f"{database}.{name} already exists at {held}, not {path}")
         rows.append((name, key, partitions, path))
     return spark.createDataFrame(
         rows, "table string, key array<string>, partitioned_by array<string>, location string"
@@ -90,7 +107,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _touched_filter(new_rows: DataFrame, partition_by: Sequence[str]) -> Column | None:
+def touched_filter(new_rows: DataFrame, partition_by: Sequence[str]) -> Column | None:
     """A literal filter on the partitions the new rows touch (partition values only).
 
     One ``IN`` over the partition columns, which partition pruning evaluates against
@@ -113,6 +130,34 @@ def _touched_filter(new_rows: DataFrame, partition_by: Sequence[str]) -> Column
     return F.coalesce(target.isin(literals), F.lit(False))
 
 
+def _markers(path: str) -> str:
+    return f"{path.rstrip('/')}__writes"
+
+
+def _replace(spark: SparkSession, path: str, staged: str, partition_by: Sequence[str], columns: Sequence[str]) -> None:
+    """Write the staged rows over the partitions they belong to (all of an unpartitioned table)."""
+    final = spark.read.parquet(staged).select(*columns)
+    writer = final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def finish_interrupted_writes(spark: SparkSession, path: str) -> int:
+    """Complete overwrites of the table that an earlier job began and did not end.
+
+    Their staged copies and markers stay where they are; a second marker records that
+    each is done. Returns how many were completed.
+    """
+    texts = read_texts(spark, _markers(path))
+    open_writes = [name for name in texts if not name.endswith(".done") and f"{name}.done" not in texts]
+    for name in open_writes:
+        write = json.loads(texts[name])
+        _replace(spark, path, write["staged"], write["partition_by"], write["columns"])
+        write_text(spark, f"{_markers(path)}/{name}.done", "")
+    return len(open_writes)
+
+
 def upsert(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -129,12 +174,17 @@ def upsert(
     win over stored rows. Only touched partitions are rewritten. Staging the merged
     partitions in the shared checkpoint folder cuts the lineage from the table being
     overwritten, so a lost executor recomputes from the staged copy.
+
+    The overwrite is announced in a marker beside the table. If the job dies while it
+    replaces the table's files, the next upsert (or ``finish_interrupted_writes``) finds
+    the marker and completes the overwrite from the staged copy. One writer per table.
     """
+    finish_interrupted_writes(spark, path)
     columns = new_rows.columns
     ranked_new = new_rows.withColumn("_new", F.lit(1))
     if _exists(spark, path):
         stored = spark.read.parquet(path)
-        touched = _touched_filter(new_rows, partition_by)
+        touched = touched_filter(new_rows, partition_by)
         if touched is not None:
             stored = stored.where(touched)
         merged = stored.select(*columns).withColumn("_new", F.lit(0)).unionByName(ranked_new)
@@ -151,11 +201,10 @@ def upsert(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staged)
-    final = spark.read.parquet(staged).select(*columns)
-    writer = final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    marker = f"{_markers(path)}/{uuid.uuid4().hex}"
+    write_text(spark, marker, json.dumps({"staged": staged, "partition_by": list(partition_by), "columns": columns}))
+    _replace(spark, path, staged, partition_by, columns)
+    remove_own_folder(spark, marker)
     remove_own_folder(spark, staged)
 
 

@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.functions import hour_start, precip_tenths, utc_date, utc_hour_start
+from stratus.functions import hour_start, precip_tenths, total_tenths, utc_date, utc_hour_start
 from stratus.operators.rollups import restrict
 from stratus.operators.series import latest_per_key
 from stratus.schemas import DAY_KEY, FEED_ORDER, READING_COLUMNS, READING_KEY
 from stratus.sources import feed, tables
 
-DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+# A micro-batch rewrites the partitions it touches, so batches are minutes apart and
+# partitions are days; tables of little data do better with months.
+DEFAULT_TRIGGER = {"processingTime": "5 minutes"}
+DAY_PARTITIONS = ("year", "month", "day")
 LATE_AFTER_HOURS = 24
 
 
@@ -37,7 +40,7 @@ def feed_readings(messages: DataFrame) -> DataFrame:
 
 def feed_daily_precipitation(admitted: DataFrame) -> DataFrame:
     """Per station-day tenths over every admitted delivery, as a per-delivery counter adds them."""
-    return admitted.groupBy(*DAY_KEY).agg(F.try_sum(precip_tenths("one_hour_precip")).alias("precip_tenths"))
+    return admitted.groupBy(*DAY_KEY).agg(total_tenths(precip_tenths("one_hour_precip")).alias("precip_tenths"))
 
 
 def _with_mm(df: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def ingest_stream(
     checkpoint: str,
     rejects_path: str | None = None,
     trigger: dict | None = None,
-    partition_by: tuple[str, ...] = ("year", "month"),
+    partition_by: tuple[str, ...] = DAY_PARTITIONS,
 ) -> StreamingQuery:
     """Decode the feed and upsert each micro-batch into the hourly table.
 
@@ -131,9 +134,7 @@ def ingest_stream(
     only when it is the latest delivery, whatever the batch boundaries.
 
     Each micro-batch rewrites the partitions it touches, so size ``partition_by`` and
-    the trigger together: for a large table use day partitions
-    (``("year", "month", "day")``) and a trigger of minutes, so a batch rewrites a few
-    days rather than whole months.
+    the trigger together.
     """
     spark = messages.sparkSession
 
@@ -148,7 +149,11 @@ def ingest_stream(
 
 
 def running_precipitation(
-    messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partition_by: tuple[str, ...] = DAY_PARTITIONS,
 ) -> StreamingQuery:
     """Running daily precipitation per station-day, every admitted delivery counting.
 
@@ -160,7 +165,7 @@ def running_precipitation(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = _with_mm(df).persist()
-        tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=["year", "month"])
+        tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=partition_by)
         rows.unpersist()
 
     return _start(totals, batch, checkpoint, trigger, "update")
@@ -187,6 +192,7 @@ def daily_temperature_stream(
     readings_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    partition_by: tuple[str, ...] = DAY_PARTITIONS,
 ) -> StreamingQuery:
     """Daily temperature statistics from the feed, a correction replacing its hour.
 
@@ -199,18 +205,22 @@ def daily_temperature_stream(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         adm = feed.admitted(df).select(*READING_COLUMNS, feed.feed_arrival().alias("arrival")).persist()
-        tables.upsert(spark, adm, readings_path, READING_KEY, ["arrival"], ["year", "month"])
+        tables.upsert(spark, adm, readings_path, READING_KEY, ["arrival"], partition_by)
         touched = adm.select(*DAY_KEY).distinct()
-        stored = spark.read.parquet(readings_path)
+        stored = spark.read.parquet(readings_path).where(tables.touched_filter(adm, partition_by))
         days = daily_stats(restrict(stored, touched, DAY_KEY))
-        tables.upsert(spark, days, table_path, DAY_KEY, partition_by=["year", "month"])
+        tables.upsert(spark, days, table_path, DAY_KEY, partition_by=partition_by)
         adm.unpersist()
 
     return _start(messages, batch, checkpoint, trigger)
 
 
 def late_message_stream(
-    messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partition_by: tuple[str, ...] = DAY_PARTITIONS,
 ) -> StreamingQuery:
     """Per station-day count and largest delay of messages arriving over a day late."""
     spark = messages.sparkSession
@@ -218,7 +228,7 @@ def late_message_stream(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = df.persist()
-        tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=["year", "month"])
+        tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=partition_by)
         rows.unpersist()
 
     return _start(counts, batch, checkpoint, trigger, "update")

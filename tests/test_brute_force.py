@@ -58,7 +58,7 @@ def test_archive_parser_matches_python(spark):
     lines = []
     for _ in range(600):
         n = rnd.choice([11, 12, 13, 13, 13, 13, 14, 15])
-        fields = ["724940:23234"]
+        fields = ["451230:00017"]
         for i in range(1, n):
             good = rnd.random() < 0.93
             pool = (INT_GOOD if good else INT_BAD) if i in INT_POS else (DEC_GOOD if good else DEC_BAD)
@@ -110,14 +110,14 @@ def _python_message(value):
 def _random_message(rnd):
     # Made-up readings, perturbed at random to exercise every rule.
     base = {
-        "wsid": rnd.choice(["724940:23234", "000001:00002 ", "x"]),
+        "wsid": rnd.choice(["451230:00017", "000001:00002 ", "x"]),
         "year": rnd.choice([2019, 2021, 13]),
         "month": rnd.randint(0, 13),
         "day": rnd.randint(0, 32),
         "hour": rnd.randint(0, 24),
-        "temperature": rnd.choice([11.7, -999.9, 0.1 + 0.2, 25, -0.0, 1e-7]),
+        "temperature": rnd.choice([18.4, -999.9, 0.1 + 0.2, 25, -0.0, 1e-7]),
         "dewpoint": round(rnd.uniform(-30, 30), 1),
-        "pressure": rnd.choice([1023.8, 1000]),
+        "pressure": rnd.choice([1008.6, 1000]),
         "windDirection": rnd.randint(0, 359),
         "windSpeed": round(rnd.uniform(0, 30), 2),
         "skyCondition": rnd.randint(0, 20),

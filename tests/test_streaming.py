@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from stratus.plans import streams as SM
 from stratus.schemas import FEED_SCHEMA, READING_COLUMNS
@@ -113,3 +114,12 @@ def test_console_preview_runs_to_completion(spark, sf0001):
     q.awaitTermination()
     assert q.exception() is None
     assert sum(p["numInputRows"] for p in q.recentProgress) > 0
+
+
+def test_feed_is_read_alike_from_a_file_and_a_folder(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/feed_messages.parquet").repartition(3).write.parquet(f"{scratch}/feed_messages.parquet")
+    for job in (SM.stream_hourly_message_counts, SM.stream_daily_precipitation):
+        one, other = (sorted(map(str, job(spark, folder).collect())) for folder in (sf0001, scratch))
+        assert one and one == other
+    with pytest.raises(AnalysisException):
+        SM.stream_ingest_readings(spark, f"{scratch}/nothing")
