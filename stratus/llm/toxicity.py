@@ -27,8 +27,8 @@ STRIDE = 24
 
 # The network is fitted to at most this many labelled documents of either class, taken in
 # the order of a hash of their id, none longer than so many characters.
-TRAINING_DOCS = 2000
-TRAINING_CHARS = 20_000
+TRAINING_DOCS = 1200
+TRAINING_CHARS = 8_000
 
 # Words and character four-grams that get a vector: those whose share of toxic documents
 # differs most clearly from that of others.
