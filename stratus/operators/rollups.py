@@ -36,8 +36,16 @@ def restrict(readings: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return readings.join(small_side(wanted), list(on), "left_semi")
 
 
+def unstored(readings: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Readings of the periods that have no stored rollup, so that only those are computed."""
+    return readings.join(stored.select(*keys), list(keys), "left_anti")
+
+
 def served(stored: DataFrame, computed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Stored rows as they are (``source = 'stored'``), plus computed rows of other keys."""
+    """Stored rows as they are (``source = 'stored'``), plus computed rows of other keys.
+
+    Compute from ``unstored`` readings, or most of the work is dropped here.
+    """
     s = stored.select(*keys, *values).withColumn("source", F.lit("stored"))
     c = computed.join(stored.select(*keys), list(keys), "left_anti").select(*keys, *values)
     return s.unionByName(c.withColumn("source", F.lit("computed")))
@@ -45,10 +53,13 @@ def served(stored: DataFrame, computed: DataFrame, keys: Sequence[str], values:
 
 def store(stored: DataFrame, computed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored table after upserting ``computed``: computed rows replace stored rows
-    of the same key; other stored rows stay as they are."""
-    cols = stored.columns
-    kept = stored.join(computed.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(computed.select(*cols))
+    of the same key; other stored rows stay as they are. Each side is read once."""
+    values = [c for c in stored.columns if c not in keys]
+    both = stored.withColumn("_computed", F.lit(0)).unionByName(
+        computed.select(*stored.columns).withColumn("_computed", F.lit(1))
+    )
+    newest = both.groupBy(*keys).agg(F.max(F.struct("_computed", *values)).alias("_row"))
+    return newest.select(*keys, "_row.*").select(*stored.columns)
 
 
 def materialize_daily(readings: DataFrame, stored: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -22,8 +22,9 @@ TEMPERATURE_FIELDS = rollups.TEMPERATURE_FIELDS
 
 def daily_temperature_served(spark: SparkSession, folder: str) -> DataFrame:
     """Daily temperature as served: the stored rollup where one exists, else computed."""
-    computed = temp.daily_temperature(readings(spark, folder))
-    return rollups.served(table(spark, folder, "daily_temp_rollups"), computed, DAY_KEY, TEMPERATURE_FIELDS)
+    stored = table(spark, folder, "daily_temp_rollups")
+    computed = temp.daily_temperature(rollups.unstored(readings(spark, folder), stored, DAY_KEY))
+    return rollups.served(stored, computed, DAY_KEY, TEMPERATURE_FIELDS)
 
 
 DAILY_TEMPERATURE_SERVED_SQL = f"""
@@ -37,8 +38,9 @@ where not exists (select 1 from daily_temp_rollups s where s.wsid = c.wsid and s
 
 def monthly_temperature_served(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly high and low as served: stored where one exists, else computed."""
-    computed = temp.monthly_temperature(readings(spark, folder))
-    return rollups.served(table(spark, folder, "monthly_temp_rollups"), computed, MONTH_KEY, ["high", "low"])
+    stored = table(spark, folder, "monthly_temp_rollups")
+    computed = temp.monthly_temperature(rollups.unstored(readings(spark, folder), stored, MONTH_KEY))
+    return rollups.served(stored, computed, MONTH_KEY, ["high", "low"])
 
 
 MONTHLY_TEMPERATURE_SERVED_SQL = f"""
@@ -52,8 +54,9 @@ where not exists (select 1 from monthly_temp_rollups s where s.wsid = c.wsid and
 
 def annual_precipitation_served(spark: SparkSession, folder: str) -> DataFrame:
     """Annual precipitation as served: the stored total where one exists, else computed."""
-    computed = precip.precipitation_totals(readings(spark, folder), "year")
-    return rollups.served(table(spark, folder, "annual_precip_rollups"), computed, YEAR_KEY, ["precipitation"])
+    stored = table(spark, folder, "annual_precip_rollups")
+    computed = precip.precipitation_totals(rollups.unstored(readings(spark, folder), stored, YEAR_KEY), "year")
+    return rollups.served(stored, computed, YEAR_KEY, ["precipitation"])
 
 
 ANNUAL_PRECIPITATION_SERVED_SQL = f"""

@@ -63,3 +63,18 @@ def test_no_python_evaluation(spark, sf001, job):
     text = plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_storing_rollups_reads_the_readings_once(spark, sf0001):
+    from stratus.plans import rollups
+
+    plan = rollups.materialize_daily_temperature(spark, sf0001, "2021-06-01T00:00:00Z")._jdf.queryExecution()
+    assert plan.sparkPlan().toString().count("hourly_readings.parquet") == 1
+
+
+def test_served_rollups_drop_stored_periods_before_deduplication(spark, sf0001):
+    from stratus.plans import rollups
+
+    plan = rollups.daily_temperature_served(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    # The plan is printed from its result down: the last anti-join comes below the aggregates.
+    assert plan.rindex("LeftAnti") > plan.rindex("Aggregate")
