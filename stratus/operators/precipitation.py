@@ -7,11 +7,13 @@ Totals are summed in tenths and converted to millimetres last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import hour_start, is_real_hour, precip_tenths, total_tenths, real_date
-from stratus.operators.series import latest_values
+from stratus.operators.series import latest_values, real_hours
 from stratus.schemas import DAY_KEY, MONTH_KEY
 
 
@@ -234,3 +236,33 @@ def monthly_normals(daily: DataFrame) -> DataFrame:
         .groupBy("wsid", "month")
         .agg(F.avg("precipitation").alias("normal"), F.count("*").alias("years"))
     )
+
+
+def heaviest_by_duration(readings: DataFrame, durations: Sequence[int] = (1, 3, 6, 24)) -> DataFrame:
+    """Each station's heaviest rainfall of each year within so many consecutive clock hours.
+
+    Every reading closes a window of each duration, which belongs to the reading's year and may
+    begin in the year before; missing hours add nothing. Of equal totals the earliest counts.
+    """
+    hours = real_hours(latest_values(readings, ["one_hour_precip"])).where(F.col("one_hour_precip").isNotNull()).select(
+        "wsid", "year", (F.unix_seconds("ts") / 3600).cast("long").alias("_h"), precip_tenths("one_hour_precip").alias("_t")
+    )
+    series = Window.partitionBy("wsid").orderBy("_h")
+    totals = hours.select(
+        "wsid",
+        "year",
+        "_h",
+        *[F.coalesce(F.try_sum("_t").over(series.rangeBetween(1 - d, 0)), F.lit(2**63 - 1)).alias(f"_{d}") for d in durations],
+    )
+    greatest = totals.groupBy("wsid", "year").agg(
+        *[F.max(F.struct(F.col(f"_{d}").alias("tenths"), (-F.col("_h")).alias("before"))).alias(f"_{d}") for d in durations]
+    )
+    rows = F.array(*[F.struct(F.lit(d).alias("duration"), F.col(f"_{d}").alias("best")) for d in durations])
+    return greatest.select("wsid", "year", F.inline(rows)).select(
+        "wsid",
+        "year",
+        "duration",
+        F.col("best.tenths").alias("precip_tenths"),
+        (F.col("best.tenths") / F.lit(10.0)).alias("precipitation"),
+        F.timestamp_seconds(-F.col("best.before") * 3600).alias("last_hour"),
+    )

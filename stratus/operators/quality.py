@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import has_real_parts, hour_start, is_real_hour, precip_tenths, total_tenths
-from stratus.schemas import DAY_KEY, READING_COLUMNS, READING_KEY
+from stratus.operators.joins import small_side
+from stratus.operators.series import current_readings, latest_values
+from stratus.operators.temperature import ABSOLUTE_ZERO
+from stratus.schemas import DAY_KEY, MONTH_KEY, READING_COLUMNS, READING_KEY
 
 
 def completeness(readings: DataFrame) -> DataFrame:
@@ -93,3 +96,56 @@ def precipitation_double_count(readings: DataFrame) -> DataFrame:
     )
     excess = F.coalesce(F.col("all_deliveries_tenths"), F.lit(0)) - F.coalesce(F.col("current_tenths"), F.lit(0))
     return per_day.withColumn("excess_tenths", excess).where(F.col("excess_tenths") != 0)
+
+
+def with_faults(readings: DataFrame, stations: DataFrame, sky_codes: DataFrame) -> DataFrame:
+    """Current readings with ``faults``, the names of what is impossible in each; empty if clean.
+
+    A null value is no fault. The dewpoint is compared with the temperature only where both
+    are above absolute zero, which the missing-value sentinel is not.
+    """
+    listed = stations.select(F.col("id").alias("_id")).distinct()
+    codes = sky_codes.select(F.col("code").alias("_code")).distinct()
+    joined = (
+        current_readings(readings)
+        .join(small_side(listed), F.col("wsid") == F.col("_id"), "left")
+        .join(small_side(codes), F.col("sky_condition") == F.col("_code"), "left")
+    )
+    t, d = F.col("temperature"), F.col("dewpoint")
+    too_cold = F.coalesce(t < ABSOLUTE_ZERO, F.lit(False)) | F.coalesce(d < ABSOLUTE_ZERO, F.lit(False))
+    checks = {
+        "date": ~is_real_hour("year", "month", "day", "hour"),
+        "temperature": too_cold,
+        "dewpoint": ~too_cold & (d > t),
+        "wind": ~F.coalesce(F.col("wind_direction").between(0, 359), F.lit(True)) | F.coalesce(F.col("wind_speed") < 0, F.lit(False)),
+        "sky": F.col("sky_condition").isNotNull() & F.col("_code").isNull(),
+        "precipitation": F.coalesce(F.col("one_hour_precip") < 0, F.lit(False))
+        | F.coalesce(F.col("six_hour_precip") < 0, F.lit(False)),
+        "station": F.col("_id").isNull(),
+    }
+    faults = F.array_compact(F.array(*[F.when(found, name) for name, found in checks.items()]))
+    return joined.select(*READING_COLUMNS, faults.alias("faults"))
+
+
+ARCHIVED_VALUES = [c for c in READING_COLUMNS if c not in READING_KEY and c != "sky_condition_text"]
+
+
+def archive_agreement(archived: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per station and month: archived hours, and how many of them the hourly table lacks,
+    holds with equal values or holds with others. Archives carry no sky text to compare."""
+    held = latest_values(readings, ARCHIVED_VALUES).select(
+        *READING_KEY, F.struct(*ARCHIVED_VALUES).alias("_held")
+    )
+    same = F.lit(True)
+    for name in ARCHIVED_VALUES:
+        same = same & F.coalesce(F.col(name) == F.col("_held")[name], F.lit(False))
+    return (
+        archived.join(held, READING_KEY, "left")
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.count("*").alias("archived"),
+            F.count_if(F.col("_held").isNull()).alias("missing"),
+            F.count_if(F.col("_held").isNotNull() & same).alias("equal"),
+            F.count_if(F.col("_held").isNotNull() & ~same).alias("different"),
+        )
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from stratus.functions.geo import EARTH_RADIUS_KM
 from stratus.operators.joins import small_side
 from stratus.operators.series import current_readings, latest_per_key
 from stratus.schemas import STATION_COLUMNS
-from stratus.session import checkpoint_root
+from stratus.session import checkpoint_root, scratch_path
 
 
 def station_table(stations: DataFrame) -> DataFrame:
@@ -176,3 +178,46 @@ def colocated_groups(stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     grouped = members.join(point_labels, ["lat", "long"]).select("id", "label")
     sizes = grouped.groupBy("label").agg(F.count("*").alias("group_size")).where(F.col("group_size") >= 2)
     return grouped.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+
+
+def nearest_reporting(readings: DataFrame, stations: DataFrame, radius_km: float = 100.0) -> DataFrame:
+    """For every listed station without readings, the nearest one that has some, and how far it is.
+
+    Stations are looked up in a grid on the unit sphere whose cells are as wide as the search
+    radius: whatever lies within it is in the same or a neighbouring cell. Stations that find
+    none within the radius search again with four times as much, until a cell spans the globe.
+    Of stations at one distance the smallest id counts; stations without a position are left out.
+    """
+    spark = stations.sparkSession
+    placed = station_table(stations).where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+    reporting = readings.select(F.col("wsid").alias("id")).distinct().withColumn("_reports", F.lit(True))
+    path = scratch_path(spark, "station-positions")
+    placed.select("id", "lat", "long").join(reporting, "id", "left").write.parquet(path)
+    positions = spark.read.parquet(path)
+    known = positions.where("_reports").groupBy("lat", "long").agg(F.min("id").alias("id"))
+    silent = positions.where("_reports is null").select("id", "lat", "long")
+
+    def cells(df: DataFrame, width: float) -> DataFrame:
+        return df.select("*", *[F.floor(c / width).alias(f"c{i}") for i, c in enumerate(unit_vector(F.col("lat"), F.col("long")))])
+
+    nearest = []
+    while True:
+        width = radius_km / EARTH_RADIUS_KM
+        around = cells(silent, width)
+        for i in range(3):
+            around = around.withColumn(f"c{i}", F.explode(F.array(*[F.col(f"c{i}") + o for o in (-1, 0, 1)])))
+        other = cells(known, width).select("c0", "c1", "c2", F.col("lat").alias("_lat"), F.col("long").alias("_long"), F.col("id").alias("_id"))
+        distance = haversine_km(F.col("lat"), F.col("long"), F.col("_lat"), F.col("_long"))
+        best = around.join(other, ["c0", "c1", "c2"]).groupBy("id").agg(
+            F.min(F.struct(distance.alias("distance_km"), F.col("_id").alias("nearest_id"))).alias("_best")
+        )
+        path = scratch_path(spark, "nearest-stations")
+        best.select("id", "_best.nearest_id", "_best.distance_km").where(
+            F.lit(width >= 2) | (F.col("distance_km") <= radius_km)
+        ).write.parquet(path)
+        found = spark.read.parquet(path)
+        nearest.append(found)
+        silent = silent.join(found, "id", "left_anti")
+        if width >= 2 or silent.isEmpty():
+            return reduce(DataFrame.unionByName, nearest)
+        radius_km *= 4

@@ -7,7 +7,7 @@ precipitation come out of the same pass without a join between them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import precip_tenths, total_tenths
@@ -85,3 +85,24 @@ def country_monthly_summary(readings: DataFrame, stations: DataFrame) -> DataFra
         (F.sum("t_sum") / F.sum("t_n")).alias("mean_temperature"),
         F.avg(F.col("tenths") / F.lit(10.0)).alias("mean_precipitation"),
     )
+
+
+SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def wind_rose(readings: DataFrame) -> DataFrame:
+    """How often and how strongly the wind blows from each of eight directions, per station.
+
+    Hours without wind are the sector ``calm``, whatever their direction. Readings without a
+    direction from 0 to 359 or a speed do not count. A station's shares add up to 1.
+    """
+    wind = latest_values(readings, ["wind_direction", "wind_speed"]).where(
+        F.col("wind_direction").between(0, 359) & (F.col("wind_speed") >= 0)
+    )
+    nearest = F.floor((F.col("wind_direction") + 22.5) / 45).cast("int") % len(SECTORS)
+    sector = F.when(F.col("wind_speed") == 0, "calm").otherwise(F.array(*map(F.lit, SECTORS))[nearest])
+    per_sector = wind.groupBy("wsid", sector.alias("sector")).agg(
+        F.count("*").alias("readings"), F.avg("wind_speed").alias("mean_speed"), F.max("wind_speed").alias("max_speed")
+    )
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("wsid"))
+    return per_sector.select("wsid", "sector", "readings", share.alias("share"), "mean_speed", "max_speed")

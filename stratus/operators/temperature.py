@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.operators.series import latest_values
+from stratus.operators.series import latest_values, real_hours
 from stratus.schemas import DAY_KEY, MONTH_KEY
 
 
@@ -175,3 +175,30 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
         )
         .select(*MONTH_KEY, "readings", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90"))
     )
+
+
+ABSOLUTE_ZERO = -273.15
+
+
+def gap_filled(readings: DataFrame, longest: int = 6) -> DataFrame:
+    """Each station's hourly temperatures as an even series, short gaps filled on a straight line.
+
+    Gaps of up to ``longest`` hours between two measured temperatures get a row per hour, marked
+    ``filled``; longer ones stay open. Temperatures below absolute zero, as the missing-value
+    sentinel is, count as missing. A window group is one station's hours, at most 24 a day.
+    """
+    measured = real_hours(latest_values(readings, ["temperature"])).where(F.col("temperature") >= ABSOLUTE_ZERO)
+    series = Window.partitionBy("wsid").orderBy("ts")
+    steps = (F.unix_seconds(F.lead("ts").over(series)) - F.unix_seconds("ts")) / 3600
+    rows = measured.select(
+        "wsid", "ts", "temperature", F.lead("temperature").over(series).alias("_next"), steps.cast("int").alias("_steps")
+    )
+    last = F.when(F.col("_steps") <= longest + 1, F.col("_steps") - 1).otherwise(0)
+    step = F.col("_step")
+    on_line = F.col("temperature") + (F.col("_next") - F.col("temperature")) * step / F.col("_steps")
+    return rows.withColumn("_step", F.explode(F.sequence(F.lit(0), last))).select(
+        "wsid",
+        F.timestamp_seconds(F.unix_seconds("ts") + step * 3600).alias("time"),
+        F.when(step == 0, F.col("temperature")).otherwise(on_line).alias("temperature"),
+        (step > 0).alias("filled"),
+    )

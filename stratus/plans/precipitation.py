@@ -183,3 +183,20 @@ MONTHLY_PRECIPITATION_NORMALS_SQL = f"""
 select wsid, month, avg(precipitation) as normal, count(*) as years
 from ({MONTHLY_PRECIPITATION_SQL}) group by wsid, month
 """
+
+
+def heaviest_rainfall_by_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's heaviest rainfall of each year within 1, 3, 6 and 24 consecutive hours."""
+    return precip.heaviest_by_duration(readings(spark, folder))
+
+
+HEAVIEST_RAINFALL_BY_DURATION_SQL = f"""
+with r as (select wsid, year, make_timestamp(year, month, day, hour, 0, 0) as ts, {TENTHS_SQL} as t
+           from ({CURRENT_READINGS_SQL}) where {REAL_HOUR_SQL} and one_hour_precip is not null),
+w as (select a.wsid, a.year, a.ts, d.duration, sum(b.t)::bigint as total
+      from r a cross join (select unnest([1, 3, 6, 24]) as duration) d
+      join r b on a.wsid = b.wsid and b.ts <= a.ts and b.ts > a.ts - to_hours(d.duration)
+      group by all)
+select wsid, year, duration, total as precip_tenths, total / 10.0 as precipitation, ts as last_hour
+from (select *, row_number() over (partition by wsid, year, duration order by total desc, ts) as rk from w) where rk = 1
+"""

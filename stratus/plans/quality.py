@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import quality
-from stratus.plans.catalog import REAL_HOUR_SQL, TENTHS_SQL, readings
+from stratus.plans.catalog import CURRENT_READINGS_SQL, REAL_HOUR_SQL, TENTHS_SQL, readings, table
+from stratus.plans.ingest import LOAD_ARCHIVE_READINGS_SQL
+from stratus.schemas import READING_KEY
+from stratus.session import remove_own_folder, scratch_path
+from stratus.sources.archive import archive_readings
 
 GAP_HOURS = 6
 
@@ -97,3 +101,53 @@ def approx_reporting_stations_per_day(spark: SparkSession, folder: str) -> DataF
     return r.groupBy("year", "month", "day").agg(
         F.approx_count_distinct("wsid", rsd=0.01).cast("double").alias("stations_estimate")
     )
+
+
+def quality_control_readings(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Every impossible value among the current readings: the reading's key and the fault.
+
+    Splits the current readings into two tables under ``location``, a new folder (by default
+    one under the checkpoint root): ``clean_readings``, and ``quarantined_readings`` with the
+    ``faults`` of each.
+    """
+    location = (location or scratch_path(spark, "quality-control")).rstrip("/")
+    staged = scratch_path(spark, "checked-readings")
+    quality.with_faults(
+        readings(spark, folder), table(spark, folder, "weather_stations"), table(spark, folder, "sky_codes")
+    ).write.parquet(staged)
+    checked, clean = spark.read.parquet(staged), F.size("faults") == 0
+    checked.where(clean).drop("faults").write.parquet(f"{location}/clean_readings")
+    checked.where(~clean).write.parquet(f"{location}/quarantined_readings")
+    remove_own_folder(spark, staged)
+    quarantined = spark.read.parquet(f"{location}/quarantined_readings")
+    return quarantined.select(*READING_KEY, F.explode("faults").alias("fault"))
+
+
+QUALITY_CONTROL_READINGS_SQL = f"""
+with r as ({CURRENT_READINGS_SQL}), k as (select wsid, year, month, day, hour, unnest([
+    case when not {REAL_HOUR_SQL} then 'date' end,
+    case when temperature < -273.15 or dewpoint < -273.15 then 'temperature' end,
+    case when dewpoint > temperature and dewpoint >= -273.15 and temperature >= -273.15 then 'dewpoint' end,
+    case when wind_direction < 0 or wind_direction > 359 or wind_speed < 0 then 'wind' end,
+    case when sky_condition is not null and sky_condition not in (select code from sky_codes) then 'sky' end,
+    case when one_hour_precip < 0 or six_hour_precip < 0 then 'precipitation' end,
+    case when wsid not in (select id from weather_stations) then 'station' end]) as fault from r)
+select * from k where fault is not null
+"""
+
+
+def reconcile_archive_with_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month: archived hours that the hourly table lacks, holds, or holds with other values."""
+    return quality.archive_agreement(archive_readings(table(spark, folder, "archive_lines")), readings(spark, folder))
+
+
+_SAME_VALUES_SQL = " and ".join(f"a.{name} = c.{name}" for name in quality.ARCHIVED_VALUES)
+
+RECONCILE_ARCHIVE_WITH_READINGS_SQL = f"""
+select a.wsid, a.year, a.month, count(*) as archived, count(*) filter (where c.wsid is null) as missing,
+  count(*) filter (where c.wsid is not null and coalesce({_SAME_VALUES_SQL}, false)) as equal,
+  count(*) filter (where c.wsid is not null and not coalesce({_SAME_VALUES_SQL}, false)) as different
+from ({LOAD_ARCHIVE_READINGS_SQL}) a left join ({CURRENT_READINGS_SQL}) c
+  on a.wsid = c.wsid and a.year = c.year and a.month = c.month and a.day = c.day and a.hour = c.hour
+group by a.wsid, a.year, a.month
+"""

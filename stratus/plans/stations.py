@@ -127,3 +127,19 @@ def colocated_station_groups(spark: SparkSession, folder: str) -> DataFrame:
     return st.colocated_groups(table(spark, folder, "weather_stations"), 10.0)
 
 
+def nearest_reporting_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest station with readings for every listed station without any."""
+    return st.nearest_reporting(readings(spark, folder), table(spark, folder, "weather_stations")).select(
+        "id", "nearest_id", "distance_km"
+    )
+
+
+NEAREST_REPORTING_STATION_SQL = f"""
+with s as (select id, radians(lat) as p, radians(long) as l, id in (select wsid from hourly_readings) as reports
+           from ({STATION_TABLE_SQL}) where lat is not null and long is not null),
+d as (select a.id, b.id as nearest_id, 2 * 6371.0 * asin(least(1.0, sqrt(
+        pow(sin((b.p - a.p) / 2), 2) + cos(a.p) * cos(b.p) * pow(sin((b.l - a.l) / 2), 2)))) as distance_km
+      from s a join s b on not a.reports and b.reports)
+select id, nearest_id, distance_km from (
+  select *, row_number() over (partition by id order by distance_km, nearest_id) as rk from d) where rk = 1
+"""

@@ -51,3 +51,22 @@ select st.country_code, m.year, m.month, count(*) as stations, sum(s) / sum(n) a
 from m join ({STATION_TABLE_SQL}) st on m.wsid = st.id
 where st.country_code is not null group by all
 """
+
+
+def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how strongly the wind blows from each of eight directions, per station."""
+    return summaries.wind_rose(readings(spark, folder))
+
+
+WIND_ROSE_SQL = f"""
+with r as (
+  select wsid, wind_speed, case when wind_speed = 0 then 'calm' when wind_direction >= 338 or wind_direction <= 22 then 'N'
+    when wind_direction <= 67 then 'NE' when wind_direction <= 112 then 'E' when wind_direction <= 157 then 'SE'
+    when wind_direction <= 202 then 'S' when wind_direction <= 247 then 'SW' when wind_direction <= 292 then 'W'
+    else 'NW' end as sector
+  from ({CURRENT_READINGS_SQL}) where wind_direction between 0 and 359 and wind_speed >= 0),
+n as (select wsid, count(*) as total from r group by wsid)
+select wsid, sector, count(*) as readings, count(*) / any_value(total) as share,
+  avg(wind_speed) as mean_speed, max(wind_speed) as max_speed
+from r join n using (wsid) group by wsid, sector
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import temperature as temp
-from stratus.plans.catalog import CURRENT_READINGS_SQL, readings
+from stratus.plans.catalog import CURRENT_READINGS_SQL, REAL_HOUR_SQL, readings
 
 HOTTEST_DAYS = 10
 
@@ -116,3 +116,21 @@ from d join n on d.wsid = n.wsid and d.month = n.month
 def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of hourly temperature per station-month."""
     return temp.temperature_quantiles(readings(spark, folder))
+
+
+def gap_filled_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperatures of every station with gaps of up to six hours filled on a straight line."""
+    return temp.gap_filled(readings(spark, folder))
+
+
+GAP_FILLED_HOURLY_TEMPERATURE_SQL = f"""
+with t as (select wsid, make_timestamp(year, month, day, hour, 0, 0) as ts, temperature
+           from ({CURRENT_READINGS_SQL}) where {REAL_HOUR_SQL} and temperature >= -273.15),
+n as (select *, lead(ts) over w as next_ts, lead(temperature) over w as next_temperature
+      from t window w as (partition by wsid order by ts))
+select wsid, ts as time, temperature, false as filled from t
+union all
+select wsid, ts + to_hours(k), temperature + (next_temperature - temperature) * k / date_diff('hour', ts, next_ts), true
+from n join (select unnest([1, 2, 3, 4, 5, 6]) as k) on k < date_diff('hour', ts, next_ts)
+where date_diff('hour', ts, next_ts) <= 7
+"""

@@ -26,6 +26,10 @@ CASES = [
     (SU.station_daily_summary, SU.STATION_DAILY_SUMMARY_SQL),
     (SU.monthly_climate_summary, SU.MONTHLY_CLIMATE_SUMMARY_SQL),
     (SU.country_monthly_summary, SU.COUNTRY_MONTHLY_SUMMARY_SQL),
+    (SU.wind_rose, SU.WIND_ROSE_SQL),
+    (Q.quality_control_readings, Q.QUALITY_CONTROL_READINGS_SQL),
+    (Q.reconcile_archive_with_readings, Q.RECONCILE_ARCHIVE_WITH_READINGS_SQL),
+    (ST.nearest_reporting_station, ST.NEAREST_REPORTING_STATION_SQL),
     (C.station_calendar, C.STATION_CALENDAR_SQL),
     (C.period_calendar_labels, C.PERIOD_CALENDAR_LABELS_SQL),
     (C.closed_periods, C.CLOSED_PERIODS_SQL),

@@ -36,6 +36,8 @@ CASES = [
     (P.dry_spells, P.DRY_SPELLS_SQL),
     (P.rain_events, P.RAIN_EVENTS_SQL),
     (P.monthly_precipitation_normals, P.MONTHLY_PRECIPITATION_NORMALS_SQL),
+    (P.heaviest_rainfall_by_duration, P.HEAVIEST_RAINFALL_BY_DURATION_SQL),
+    (T.gap_filled_hourly_temperature, T.GAP_FILLED_HOURLY_TEMPERATURE_SQL),
 ]
 
 
