@@ -50,14 +50,22 @@ def _features(readings: DataFrame) -> DataFrame:
     )
 
 
-def rain_classifier(readings: DataFrame, train_years=(2019, 2020), score_years=(2021,)) -> DataFrame:
+def rain_classifier(
+    readings: DataFrame, train_years=(2019, 2020), score_years=(2021,), max_training_rows: int = 2_000_000
+) -> DataFrame:
     """Train on ``train_years`` whether an hour is wet; score every reading of ``score_years``.
 
     Gradient-boosted trees over temperature, dewpoint, their spread, pressure, wind
     and the cloud code, with null flags; precipitation, seq and the date are not
-    features. Returns the reading key and the probability of rain.
+    features. Of more than about ``max_training_rows`` readings an even sample, chosen by key,
+    is learned from. Returns the reading key and the probability of rain.
     """
-    data = _features(readings).persist()
+    data = _features(readings)
+    known = data.where(F.col("year").isin(*train_years))
+    share = max_training_rows / max(known.count(), 1)
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64(*READING_KEY), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = known.persist()
     inputs = [c for c in data.columns if c.startswith(("f_", "n_"))] + ["sky"]
     pipeline = Pipeline(
         stages=[
@@ -65,8 +73,8 @@ def rain_classifier(readings: DataFrame, train_years=(2019, 2020), score_years=(
             GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=1),
         ]
     )
-    model = pipeline.fit(data.where(F.col("year").isin(*train_years)))
-    data.unpersist()
+    model = pipeline.fit(known)
+    known.unpersist()
     scored = model.transform(data.where(F.col("year").isin(*score_years)))
     return scored.select(*READING_KEY, vector_to_array("probability")[1].alias("probability"))
 

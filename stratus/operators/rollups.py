@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions import precip_tenths, total_tenths
 from stratus.operators import precipitation as precip
 from stratus.operators import temperature as temp
 from stratus.operators.calendar import month_is_closed, year_is_closed
-from stratus.operators.joins import small_side
+from stratus.operators.series import latest_values
 from stratus.schemas import DAY_KEY, MONTH_KEY, YEAR_KEY
 
+GRAINS = {"daily": DAY_KEY, "monthly": MONTH_KEY, "annual": YEAR_KEY}
 TEMPERATURE_FIELDS = ["high", "low", "mean", "variance", "stdev"]
 
 
@@ -33,7 +36,7 @@ def restrict(readings: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     for c in on:
         complete = complete & F.col(c).isNotNull()
     wanted = keys.select(*on).where(complete).distinct()
-    return readings.join(small_side(wanted), list(on), "left_semi")
+    return readings.join(wanted, list(on), "left_semi")
 
 
 def unstored(readings: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,45 +81,60 @@ def materialize_annual(readings: DataFrame, stored: DataFrame, as_of: dt.datetim
     return store(stored, computed, YEAR_KEY)
 
 
-def _differences(stored: DataFrame, computed: DataFrame, keys: Sequence[str], fields: Sequence[str], grain: str) -> DataFrame:
-    c = computed.select(*keys, *[F.col(f).alias(f"c_{f}") for f in fields]).withColumn("_found", F.lit(True))
-    joined = stored.select(*keys, *fields).join(c, list(keys), "left")
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("stored"), F.col(f"c_{f}").alias("computed")) for f in fields])
-    )
-    rows = joined.select(*keys, "_found", pairs.alias("p")).select(*keys, "_found", "p.*")
-    s, v = F.col("stored"), F.col("computed")
-    differ = (
-        F.col("_found").isNull()
-        | (s.isNull() != v.isNull())
-        | (F.abs(s - v) > F.lit(1e-6) * F.greatest(F.abs(s), F.abs(v)))
+def _every_grain(readings: DataFrame) -> DataFrame:
+    """Rollups of all days, months and years from one pass over the readings.
+
+    ``period`` holds month and day, null where the grain has none. Mean, variance and
+    deviation are those of a day and mean nothing in the rows of months and years.
+    """
+    days = latest_values(readings, ["temperature", "one_hour_precip"]).groupBy(*DAY_KEY).agg(
+        F.max("temperature").alias("high"),
+        F.min("temperature").alias("low"),
+        F.avg("temperature").alias("mean"),
+        F.var_pop("temperature").alias("variance"),
+        F.stddev_pop("temperature").alias("stdev"),
+        total_tenths(precip_tenths("one_hour_precip")).alias("tenths"),
     )
-    return rows.where(differ).select(
-        F.lit(grain).alias("grain"),
-        "wsid",
-        "year",
-        (F.col("month") if "month" in keys else F.lit(None).cast("int")).alias("month"),
-        (F.col("day") if "day" in keys else F.lit(None).cast("int")).alias("day"),
-        "field",
-        "stored",
-        "computed",
+    grains = [F.struct(F.lit(grain).alias("grain"), _period(keys).alias("period")) for grain, keys in GRAINS.items()]
+    return days.select("*", F.inline(F.array(*grains))).groupBy("grain", "wsid", "year", "period").agg(
+        F.min("low").alias("low"),
+        *[F.max(name).alias(name) for name in TEMPERATURE_FIELDS if name != "low"],
+        (total_tenths("tenths") / F.lit(10.0)).alias("precipitation"),
     )
 
 
+def _period(keys: Sequence[str]) -> Column:
+    return F.struct(*[(F.col(c) if c in keys else F.lit(None)).cast("int").alias(c) for c in ("month", "day")])
+
+
 def stale_rollups(
     readings: DataFrame, daily: DataFrame, monthly: DataFrame, annual: DataFrame
 ) -> DataFrame:
     """Stored rollup values that differ from a recomputation from current readings.
 
-    Each recomputation is restricted to the periods that have a stored row.
+    A value that is null, or that nothing can be computed for, differs.
     """
-    d = temp.daily_temperature(restrict(readings, daily, DAY_KEY))
-    m = temp.monthly_temperature(restrict(readings, monthly, MONTH_KEY))
-    a = precip.precipitation_totals(restrict(readings, annual, YEAR_KEY), "year")
+    stored = [
+        df.select(
+            F.lit(grain).alias("grain"),
+            "wsid",
+            "year",
+            _period(GRAINS[grain]).alias("period"),
+            F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("stored")) for f in fields])),
+        )
+        for grain, df, fields in (
+            ("daily", daily, TEMPERATURE_FIELDS),
+            ("monthly", monthly, ["high", "low"]),
+            ("annual", annual, ["precipitation"]),
+        )
+    ]
+    rows = reduce(DataFrame.unionByName, stored).join(_every_grain(readings), ["grain", "wsid", "year", "period"], "left")
+    computed = F.coalesce(*[F.when(F.col("field") == f, F.col(f)) for f in [*TEMPERATURE_FIELDS, "precipitation"]])
+    s, c = F.col("stored"), F.col("computed")
     return (
-        _differences(daily, d, DAY_KEY, TEMPERATURE_FIELDS, "daily")
-        .unionByName(_differences(monthly, m, MONTH_KEY, ["high", "low"], "monthly"))
-        .unionByName(_differences(annual, a, YEAR_KEY, ["precipitation"], "annual"))
+        rows.withColumn("computed", computed)
+        .where(s.isNull() | c.isNull() | (F.abs(s - c) > F.lit(1e-6) * F.greatest(F.abs(s), F.abs(c))))
+        .select("grain", "wsid", "year", "period.month", "period.day", "field", "stored", "computed")
     )
 
 
