@@ -1,12 +1,11 @@
 """Joining documents whose word five-grams have a Jaccard similarity of 0.8 or more.
 
 Documents with equal five-grams are one text, compared once. Texts meet when a band of their
-MinHash values agrees. In the bucket of a band all texts are compared if they are few; in a
-larger one each text is compared with a leader, another one in every bucket, and with the
-next few in the order of other MinHash values, so a bucket costs a few pairs for each of its
-texts. A pair's MinHash values are read a few at a time, and the pair is dropped as soon as
-the probability that it reaches the threshold, given the agreement so far, is negligible; the
-rest are decided by their five-grams.
+MinHash values agrees. Pairs from small buckets of a band are dropped when, given how many of
+their MinHash values agree, the probability that they reach the threshold is negligible; a
+large bucket stays together whole. What this connects is a family, outside of which no text
+has a similar one. Within a family the five-grams of all texts are compared with each other,
+in blocks, so that a large family is spread over many tasks and makes no row per pair.
 """
 
 from __future__ import annotations
@@ -26,14 +25,18 @@ from stratus.operators.joins import small_side
 SHINGLE = 5
 THRESHOLD = 0.8
 
-# A pair at the threshold agrees in no band with probability (1 - 0.8**5)**25, five in 100,000.
-BANDS, BAND_ROWS = 25, 5
-# Buckets of up to this many texts compare all of them.
+# A pair at the threshold agrees in no band with probability (1 - 0.8**4)**30, one in seven million.
+BANDS, BAND_ROWS = 30, 4
+# Buckets of up to this many texts are taken apart into pairs.
 SMALL_BUCKET = 8
+# A family is compared in blocks of about this many texts and bytes at most.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 8_000_000
 
 # A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-5
-_STEP = 25
+_STEP = 30
+# So many shingles are compared at once.
+_WIDTH = 4096
 
 _HASHES = BANDS * BAND_ROWS
 _LAST = 2**63 - 1
@@ -105,46 +108,110 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n in range(_STEP, _HASHES + 1, _STEP):
             agreeing[left] += (one[left, n - _STEP : n] == other[left, n - _STEP : n]).sum(1)
             left = left[agreeing[left] >= needed[n]]
-        stay = batch.select(["a", "b"]).take(pa.array(left))
-        yield pa.RecordBatch.from_arrays([*stay.columns, pa.array(agreeing[left])], names=["a", "b", "agreeing"])
+        yield batch.select(["a", "b"]).take(pa.array(left))
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text_a"):
-            (one, of_one), (other, of_other) = (_shingles(split_words(part.column(x))) for x in ("text_a", "text_b"))
-            hashes, owner = np.concatenate([one, other]), np.concatenate([of_one, of_other])
-            order = np.lexsort((hashes, owner))
-            shared = (np.diff(hashes[order]) == 0) & (np.diff(owner[order]) == 0)
-            common = np.bincount(owner[order][1:][shared], minlength=part.num_rows)
-            union = np.bincount(owner, minlength=part.num_rows) - common
-            yield part.select(["a", "b"]).filter(pa.array(common >= THRESHOLD * union - 1e-9))
+def _common(hashes: np.ndarray, owner: np.ndarray, n: int, split: int) -> np.ndarray:
+    """How many shingles each text before ``split`` shares with each one from there on."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, int)
+    times = np.diff(np.append(first, len(hashes)))
+    shared = np.repeat(times > 1, times)
+    owner, number = owner[shared], np.repeat(np.arange((times > 1).sum()), times[times > 1])
+    common = np.zeros((split, n - split) if split else (n, n), np.float32)
+    for at in range(0, int(number[-1]) + 1 if len(number) else 0, _WIDTH):
+        part = slice(*np.searchsorted(number, [at, at + _WIDTH]))
+        holds = np.zeros((n, min(_WIDTH, int(number[-1]) + 1 - at)), np.float32)
+        holds[owner[part], number[part] - at] = 1
+        common += (holds[:split] if split else holds) @ holds[split:].T
+    return common
+
+
+def _first_joined(similar: np.ndarray) -> np.ndarray:
+    """For every text the first one that it is joined to, directly or through others."""
+    root = np.arange(len(similar))
+    while True:
+        low = np.minimum(root, np.where(similar, root, len(root)).min(1))
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
+def _links(table: pa.Table) -> pa.Table:
+    """Compare all texts of a block with each other, or with all texts of another block.
+
+    Returns a row for every text with a link: ``a``, its number of links, and in ``b`` the
+    first text of its group.
+    """
+    table = table.sort_by("block").combine_chunks()
+    batch, block = table.to_batches()[0], table.column("block").to_numpy()
+    crossing = table.column("low")[0] != table.column("high")[0]
+    n, split = len(block), int((block == block[0]).sum()) if crossing else 0
+    if n < 2 or split == n:
+        return table.select(["node", "node", "block"]).rename_columns(["a", "b", "n_links"]).slice(0, 0)
+    hashes, owner, at = [], [], 0
+    for part in slices(batch):
+        own, of = _shingles(split_words(part.column("text")))
+        hashes.append(own)
+        owner.append(of + at)
+        at += part.num_rows
+    owner = np.concatenate(owner)
+    common, sizes = _common(np.concatenate(hashes), owner, n, split), np.bincount(owner, minlength=n)
+    union = (sizes[:split] if split else sizes)[:, None] + sizes[split:] - common
+    similar = np.zeros((n, n), bool)
+    similar[: split or n, split:] = common >= THRESHOLD * union - 1e-9
+    similar |= similar.T
+    np.fill_diagonal(similar, False)
+    links = similar.sum(1)
+    some = np.flatnonzero(links)
+    nodes = batch.column("node")
+    return pa.table(
+        {"a": nodes.take(pa.array(some)), "b": nodes.take(pa.array(_first_joined(similar)[some])), "n_links": pa.array(links[some])}
+    )
 
 
 _KEY = "struct<place: long, text_id: long>"
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The links among ``pairs`` of likely texts, decided by their five-grams."""
-    sides = [texts.select(F.col("text").alias(side), F.col("node").alias(key)) for side, key in (("text_a", "a"), ("text_b", "b"))]
-    whole = pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b")
-    return kept_apart(whole.select("a", "b", "text_a", "text_b").mapInArrow(_similar, f"a {_KEY}, b {_KEY}"))
-
-
 def _pruned(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs that may still reach the threshold after comparing their MinHash values."""
     sides = [
         classes.select(F.col("node").alias(key), F.col("signature").alias(f"signature_{key}")) for key in ("a", "b")
     ]
     whole = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "signature_a", "signature_b")
-    return kept_apart(whole.mapInArrow(_likely, f"a {_KEY}, b {_KEY}, agreeing long"))
-
-
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs whose two texts are not yet known to be in one group."""
-    roots = [labels.select(F.col("node").alias(key), F.col("root").alias(f"root_{key}")) for key in ("a", "b")]
-    known = pairs.join(roots[0], "a", "left").join(roots[1], "b", "left")
-    return known.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b")
+    return kept_apart(whole.mapInArrow(_likely, f"a {_KEY}, b {_KEY}"))
+
+
+def _families(classes: DataFrame) -> DataFrame:
+    """Label texts with their family (``node``, ``root``); a text without one has no similar text."""
+    bands = [F.xxhash64(F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS), F.lit(i)) for i in range(BANDS)]
+    met = classes.select("node", F.explode(F.array(*bands)).alias("band"))
+    buckets = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader")).where("n > 1")
+    shared = kept_apart(met.join(buckets, "band"))
+    small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    pairs = F.transform(
+        "nodes",
+        lambda a, i: F.transform(F.slice("nodes", i + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b"))),
+    )
+    pairs = small.select("nodes").distinct().select(F.inline(F.flatten(pairs))).distinct()
+    large = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("leader")))
+    return components(_pruned(pairs, classes).union(large.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()))
+
+
+def _compared(texts: DataFrame) -> DataFrame:
+    """The links within every family of ``texts`` (``root``, ``node``, ``text``), as ``_links`` gives them."""
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    large = small_side(kept_apart(texts.groupBy("root").agg(blocks.cast("int").alias("blocks")).where("blocks > 1")))
+    dealt = (
+        texts.join(large, "root", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))))
+        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text")
+    )
+    return kept_apart(dealt.groupBy("root", "low", "high").applyInArrow(_links, f"a {_KEY}, b {_KEY}, n_links long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -152,8 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: ``place`` and ``text_id`` (its key), ``class`` (the key
     of the group's first document, by id), ``n_copies`` (documents with exactly its five-grams,
-    itself included) and ``n_links`` (other texts that were compared with its text and found
-    similar: at least one for every text that has a similar one, not all pairs of a group).
+    itself included) and ``n_links`` (how many other texts are similar to its text; exact copies
+    of one text count once).
 
     Texts of fewer than five words are alike when all their words are; null, empty and
     wordless texts are copies of one another. Documents without an id come last in order.
@@ -169,39 +236,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.first("signature").alias("signature"),
         )
     )
-    values = [F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS) for i in range(BANDS)]
-    bands = [
-        F.struct(F.xxhash64(value, F.lit(i)).alias("band"), following.alias("order"))
-        for i, (value, following) in enumerate(zip(values, values[1:] + values[:1]))
-    ]
-    bucket = Window.partitionBy("band")
-    ordered = bucket.orderBy("order", "node")
-    size = F.count(F.lit(1)).over(bucket)
-    leader = F.min(F.struct(F.xxhash64("node", "band"), "node")).over(bucket)["node"]
-    following = [F.lead("node", i).over(ordered) for i in range(1, SMALL_BUCKET)]
-    partners = F.when(size <= SMALL_BUCKET, F.array(*following)).otherwise(F.array(leader, *following[:3]))
-    met = (
-        classes.select("node", F.inline(F.array(*bands)))
-        .select("node", partners.alias("partners"))
-        .select("node", F.explode("partners").alias("partner"))
-        .where("partner is not null and node != partner")
-        .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
-        .distinct()
-    )
-    likely = _pruned(met, classes)
-
-    # Every text's most similar partner first: that settles nearly all groups.
-    sides = likely.select(F.col("a").alias("node"), "a", "b", "agreeing").union(likely.select("b", "a", "b", "agreeing"))
-    best = sides.groupBy("node").agg(F.max(F.struct("agreeing", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    needed = small_side(kept_apart(sides.select("node").distinct()))
+    families = _families(classes)
     texts = kept_apart(
-        thin.select(F.struct("place", "text_id").alias("node"), "text").join(needed, "node").dropDuplicates(["node"])
+        thin.select(F.struct("place", "text_id").alias("node"), "text").join(small_side(families), "node").dropDuplicates(["node"])
     )
-    links = _compared(best, texts)
-    labels = components(links)
-    links = links.union(_compared(_apart(likely.join(best, ["a", "b"], "left_anti"), labels), texts))
-    labels = components(links)
-    degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n_links"))
+    links = _compared(texts)
+    labels = components(links.where("a != b"))
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     known = classes.join(labels, "node", "left").join(degrees, "node", "left")
     return signatures.select("place", "text_id", "shingles").join(
         known.select(
