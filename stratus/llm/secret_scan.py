@@ -30,10 +30,10 @@ SECRETS = "secrets"
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+={0,2}")
 _DIGIT = re.compile(r"[0-9]")
 _ASSIGNED = re.compile(r"[=:]\s?[\"']?$")
-_SECRET_NAME = re.compile(
-    r"(?:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|bearer|auth)\W*$",
-    re.I,
-)
+_NAMES = r"(?:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|bearer|auth)"
+_SECRET_NAME = re.compile(_NAMES + r"\W*$", re.I)
+# The whole value given to such a name: what stands in quotes, or else all up to white space.
+_VALUE = re.compile(_NAMES + r"""["']?\s{0,3}(?:=>|:=|[=:])\s{0,3}(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"']\S*+))""", re.I)
 _HARMLESS_NAME = re.compile(
     r"(?:sha-?[0-9]*|md5|checksum|digest|commit|revision|hash|etag|uuid|id|version|file|path|href|src|url|class)\W*$", re.I
 )
@@ -57,7 +57,13 @@ _CLASSES = str.maketrans(
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Spans that could be a secret."""
+    """Spans that could be a secret; a token may lie within an assigned value."""
+    for m in _VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;)]}\"'"))
+        if start < end:
+            yield start, end
     for m in _TOKEN.finditer(text):
         assigned = _ASSIGNED.search(text, max(0, m.start() - 3), m.start())
         if assigned or _DIGIT.search(m[0]) or _KEY_PREFIX.match(m[0]):
@@ -76,6 +82,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         changes / n,
         kinds.count("d") / n,
         kinds.count("u") / n,
+        sum(not c.isalnum() for c in own) / n,
         -sum(c / n * np.log2(c / n) for c in counts),
         len(set(own)) / min(n, 64),
         sum(len(m[0]) for m in _DICTIONARY.finditer(own)) / n,
@@ -101,6 +108,10 @@ def example_findings(n: int = 3000, seed: int = 4) -> list[Finding]:
     def words(between: str) -> str:
         return between.join(rng.choices(_WORDS, k=rng.randint(2, 4)))
 
+    def password() -> str:
+        parts = [some(low, 3, 4, 6), some(digits, 1, 2, 4), some("!@#$%&*?-.", 1, 2), some(up + low, 2, 3)]
+        return "".join(rng.choice([parts[:2], parts[:3], parts[3:] + parts[:2], parts[::-1], [parts[3], parts[2], parts[0], parts[1], "!"]]))
+
     hexes = "0123456789abcdef"
     while len(found) < n:
         name = rng.choice(["password", "passwd", "token", "api_key", "secret", "access_key", "Authorization: Bearer"])
@@ -109,6 +120,8 @@ def example_findings(n: int = 3000, seed: int = 4) -> list[Finding]:
             [
                 f"{name}{sign}|{some(hexes, 16, 18, 32, 40, 64)}",
                 f"{name}{sign}|{some(low + up + digits, 12, 16, 20, 32, 40)}",
+                f"{name}{sign}|{password()}",
+                f"{name}{sign}|{password()}",
                 f"{some(low, 4, 9)} |AKIA{some(up + digits, 16)}",
                 f"{some(low, 4, 9)} |{rng.choice(['ghp_', 'sk_live_', 'glpat-'])}{some(low + up + digits, 24, 36)}",
                 f"{some(low, 4, 9)} |{some(low + up + digits + '+/', 40)}",
@@ -122,14 +135,16 @@ def example_findings(n: int = 3000, seed: int = 4) -> list[Finding]:
                 f"{some(low, 4, 9)} |{words('-')}-{some(digits, 1, 4)}",
                 f"{some(low, 4, 9)} |{some(digits, 8, 10, 14, 16)}",
                 f"{name}{sign}|{rng.choice(['changeme', 'your_password_1', 'xxxxxxxxxxxx', 'example-token-1', 'password1'])}",
+                f"{name}{sign}|{rng.choice([some(low, 2, 3, 5, 8), 'required', 'None', '********', '<password>', '${PASSWORD}', rng.choice(_WORDS)])}",
                 f"{rng.choice(['title', 'name', 'note'])}: |{words('')}",
                 f"{some(low, 4, 9)} |{some(low, 8, 12, 16)}{some(digits, 1, 2)}",
             ]
         )
         for made, label in ((secret, 1), (harmless, 0)):
             before, value = made.split("|")
-            text = f"{some(low, 5, 8)} {before}{value}{'' if not before.endswith(chr(34)) else chr(34)} {some(low, 3, 7)}"
-            start = text.index(value, len(before))
+            lead = some(low, 5, 8)
+            text = f"{lead} {before}{value}{'' if not before.endswith(chr(34)) else chr(34)} {some(low, 3, 7)}"
+            start = len(lead) + 1 + len(before)
             found.append((text, start, start + len(value), label))
     return found
 
@@ -141,12 +156,20 @@ def fit_forest(findings: list[Finding] | None = None) -> Forest:
 
 
 def secret_spans(text: str, model: Forest, least: float = 0.5) -> list[tuple[int, int, float]]:
-    """Start, end and score of every secret in a text."""
-    spans = list(candidates(text))
+    """Start, end and score of every secret in a text; those that overlap are one."""
+    spans = sorted(set(candidates(text)))
     if not spans:
         return []
     scores = model.predict(np.array([features(text, *span) for span in spans]))
-    return [(*span, score) for span, score in zip(spans, scores.tolist()) if score >= least]
+    found: list[tuple[int, int, float]] = []
+    for (start, end), score in zip(spans, scores.tolist()):
+        if score < least:
+            continue
+        if found and start < found[-1][1]:
+            first, last, best = found.pop()
+            start, end, score = first, max(last, end), max(best, score)
+        found.append((start, end, score))
+    return found
 
 
 _FOUND = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))

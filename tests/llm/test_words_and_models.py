@@ -110,3 +110,15 @@ def test_models_select_held_out_examples():
     forest, findings = secret_scan.fit_forest(), secret_scan.example_findings(1000, 78)
     votes = forest.predict(np.array([secret_scan.features(*f[:3]) for f in findings]))
     assert ((votes >= 0.5) == np.array([f[3] for f in findings])).mean() > 0.97
+
+
+def test_short_and_punctuated_passwords_are_secrets():
+    # The passwords are made up for this test.
+    forest = secret_scan.fit_forest()
+    for text, secrets in [
+        ("log in with password=hunter2, then wait", ["hunter2"]),
+        ("user: jo password: P@ss-w0rd! host: a", ["P@ss-w0rd!"]),
+        ('{"db_password": "k9 !x&Qz", "port": 1}', ["k9 !x&Qz"]),
+        ("password: required and token: none", []),
+    ]:
+        assert [text[start:end] for start, end, _ in secret_scan.secret_spans(text, forest)] == secrets
