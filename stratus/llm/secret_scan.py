@@ -75,7 +75,7 @@ def features(text: str, start: int, end: int) -> list[float]:
     own, before = text[start:end], text[max(0, start - 32) : start]
     n = len(own)
     kinds = own.translate(_CLASSES)
-    changes = sum(a != b for a, b in zip(kinds[:2000], kinds[1:2000]))
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     counts = [own.count(c) for c in set(own)]
     return [
         n,

@@ -122,3 +122,8 @@ def test_short_and_punctuated_passwords_are_secrets():
         ("password: required and token: none", []),
     ]:
         assert [text[start:end] for start, end, _ in secret_scan.secret_spans(text, forest)] == secrets
+
+
+def test_long_candidates_count_all_their_transitions():
+    short, long = ("a1" * n for n in (500, 5000))
+    assert abs(secret_scan.features(short, 0, len(short))[1] - secret_scan.features(long, 0, len(long))[1]) < 0.01
