@@ -13,6 +13,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Generators: spelled-out addresses, and digit groups with any usual separator.
+# Generators: spelled-out addresses, digit groups with any usual separator, and unbroken digits.
 _SPELLED = re.compile(
     r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:@|\(at\)|\[at\]|(?<= )at(?= )) ?[\w-]{1,63}+"
     r"(?: ?(?:\.|\(dot\)|\[dot\]|(?<= )dot(?= )) ?[\w-]{2,63}+){1,4}"
 )
 _GROUPS = re.compile(r"(?<![\w.+/-])\(?[0-9]++(?:[ ()./-]{1,2}[0-9]++){1,7}(?![\w/])")
+_UNBROKEN = re.compile(r"(?<!\w)[0-9]{7,19}+(?!\w)")
 
 # Words that announce each kind of data.
 _CONTEXT = {
@@ -94,10 +96,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> Iterator[Span]:
     """Everything that resembles personal data, as each kind that it could be."""
-    if "@" in text or "dot" in text:
-        for m in _SPELLED.finditer(text):
-            yield "email", *m.span()
-    for m in _GROUPS.finditer(text):
+    for m in _SPELLED.finditer(text):
+        yield "email", *m.span()
+    for m in chain(_GROUPS.finditer(text), _UNBROKEN.finditer(text)):
         if 7 <= (n := len(_digits(m[0]))) <= 12:
             yield "phone", *m.span()
         if 13 <= n <= 19:
@@ -152,9 +153,10 @@ def example_spans(n: int, seed: int) -> list[tuple[str, Span, int]]:
         pay = rng.choice(["card", "amex", "credit card number", "payment with"])
         data, number_of = rng.choice(
             [
-                (f"{word()} {say} {{}}", rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b} {c}"])),
-                (f"{word()} {pay} {{}}", rng.choice([f"{d[:4]} {d[4:10]} {d[10:]}", f"{d[:4]}-{d[4:10]}-{d[10:]}"])),
+                (f"{word()} {say} {{}}", rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b} {c}", f"{a}{b}{c}"])),
+                (f"{word()} {pay} {{}}", rng.choice([f"{d[:4]} {d[4:10]} {d[10:]}", f"{d[:4]}-{d[4:10]}-{d[10:]}", d])),
                 (f"{rng.choice(['mail', 'contact', 'write'])} {{}}", f"{word()} (at) {word()} (dot) com"),
+                (f"{rng.choice(['mail', 'contact', 'write'])} {{}}", f"{word()} {rng.choice(['(at)', '[at]'])} {word()}.com"),
                 (f"{rng.choice(['mail', 'contact', 'write'])} {{}}", f"{word()} at {word()} dot {rng.choice(['com', 'org'])}"),
             ]
         )
@@ -162,6 +164,7 @@ def example_spans(n: int, seed: int) -> list[tuple[str, Span, int]]:
             [
                 (f"{word()} {word()} {{}}", f"{a}-{b}-{c}"),
                 ("order {}", f"{a}-{number(5)}-{c}"),
+                (f"{rng.choice(['order', 'id', 'invoice', word()])} {{}}", number(rng.choice([7, 8, 10, 12, 15]))),
                 ("on {}", f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"),
                 ("isbn {}", f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}"),
                 (f"{word()} {{}}", " ".join(number(rng.randint(1, 4)) for _ in range(rng.randint(3, 7)))),

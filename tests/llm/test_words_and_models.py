@@ -127,3 +127,15 @@ def test_short_and_punctuated_passwords_are_secrets():
 def test_long_candidates_count_all_their_transitions():
     short, long = ("a1" * n for n in (500, 5000))
     assert abs(secret_scan.features(short, 0, len(short))[1] - secret_scan.features(long, 0, len(long))[1]) < 0.01
+
+
+def test_spelled_out_and_unbroken_personal_data_is_found():
+    # The addresses and numbers are made up for this test.
+    selector = personal_data.fit_selector()
+    for text, kind, data in [
+        ("write jo (at) mail.com today", "email", "jo (at) mail.com"),
+        ("please call 5551234567 now", "phone", "5551234567"),
+        ("paid by amex 378282246310005 now", "card", "378282246310005"),
+    ]:
+        assert [(k, text[a:b]) for k, a, b in selector.added(text, personal_data.pattern_spans(text))] == [(kind, data)]
+    assert selector.added("order 5551234567 is late", []) == []
