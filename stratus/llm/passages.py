@@ -1,10 +1,10 @@
-"""Removing passages that repeat across documents, by compacting their De Bruijn graph.
+"""Removing passages that repeat across documents, found by winnowing.
 
-Every window of 13 words is an edge between its first and its last 12 words. Stretches of
-edges that follow each other without a branch occur as a whole wherever they occur, so they
-are compared as one row: most repeated text is settled by one join of stretches. Only where
-copies part (at the borders of a copied passage, around an edited word) are single edges
-compared. The documents' own text then confirms each span and gives up its words.
+The windows of 13 words of every text are cut into stretches where their least five-gram hash
+changes. Copies of a passage are cut alike, so a stretch is compared as one row: most repeated
+text is settled by one join of stretches. Only where copies part (at the borders of a copied
+passage, around an edited word) are single windows compared. The documents' own text then
+gives up the words of each repeated span.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stratus.llm.corpus import documents, kept_apart, text_id
 from stratus.llm.words import Words, covered, signed, slices, split_words, stretches
 
-# Words of an edge: text is repeated from this many consecutive words on.
+# Words of a window: text is repeated from this many consecutive words on.
 WINDOW = 13
 # Words of the gram by which stretches are formed and found again.
 GRAM = 5
