@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.corpus import document_key, documents
+from stratus.llm.corpus import document_key, documents, kept_apart, text_id
 from stratus.llm.recurrent import Adam, Parameters, backward, forward, gates_of, new_network
 from stratus.llm.words import FOLDED, Words, mixed, slices, split_words
 from stratus.plans.catalog import table
@@ -25,10 +25,10 @@ from stratus.plans.catalog import table
 WINDOW = 32
 STRIDE = 24
 
-# The network is fitted to at most this many labelled documents of either class, taken in
-# the order of a hash of their id, none longer than so many characters.
+# The network is fitted to at most this many labelled documents of either class, with so
+# many characters in all, taken in the order of a hash of their id.
 TRAINING_DOCS = 1200
-TRAINING_CHARS = 8_000
+TRAINING_CHARS = 4_000_000
 
 # Words and character four-grams that get a vector: those whose share of toxic documents
 # differs most clearly from that of others.
@@ -262,14 +262,35 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> list[Row]:
+    """A bounded sample of labelled texts of either class, whole ones, as ``text`` and ``toxic``.
+
+    Ids are chosen before any text moves. Then the texts are taken in turn; one that is longer
+    than what is left of the characters is passed over.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic").distinct()
+    known = kept_apart(docs.select("doc_id").join(known, "doc_id").distinct())
+    turn = F.xxhash64("doc_id", F.lit(3)) / F.lit(2.0**64) + 0.5
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    early = F.lit(False)
+    for label, size in sizes.items():
+        early |= (F.col("toxic") == label) & (turn < 1.2 * TRAINING_DOCS / size)
+    order, key = ["toxic", "turn", "doc_id", "text_id"], ["doc_id", "text_id"]
+    texts = docs.where("text != ''").select("doc_id", text_id().alias("text_id"), "text")
+    rows = kept_apart(texts.join(F.broadcast(known.where(early)), "doc_id").dropDuplicates(key).withColumn("turn", turn))
+    taken, left = [], {label: [TRAINING_DOCS, TRAINING_CHARS] for label in sizes}
+    for row in rows.select(*order, F.length("text").alias("size")).orderBy(*order).collect():
+        docs_left, chars_left = left[row["toxic"]]
+        if docs_left and row["size"] <= chars_left:
+            left[row["toxic"]] = [docs_left - 1, chars_left - row["size"]]
+            taken.append((row["doc_id"], row["text_id"]))
+    wanted = docs.sparkSession.createDataFrame(taken, rows.select(*key).schema)
+    return rows.join(F.broadcast(wanted), key).orderBy(*order).select("text", "toxic").collect()
+
+
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit to a bounded sample of the labelled documents outside the held-out fifth."""
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic")
-    known = docs.where(F.length("text").between(1, TRAINING_CHARS)).select("doc_id", "text").join(known, "doc_id")
-    order = [F.xxhash64("doc_id", F.lit(3)), "doc_id", "text"]
-    rows = [
-        row for label in (0, 1) for row in known.where(F.col("toxic") == label).orderBy(*order).limit(TRAINING_DOCS).collect()
-    ]
+    rows = _examples(docs, labels)
     return fit([row["text"] for row in rows], np.array([row["toxic"] for row in rows]))
 
 

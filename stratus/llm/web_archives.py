@@ -25,12 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.corpus import kept_apart
+from stratus.plans.catalog import table
+from stratus.session import scratch_path
 
 # Equal payloads of at least this many bytes are stored once.
 LEAST_SHARED_BYTES = 1000
 
-# Members are read in ranges of about this many compressed bytes per task.
-RANGE_BYTES = 32_000_000
+# An archive is read in ranges of about this many compressed bytes, and a task reads up to
+# ``TASK_BYTES`` of them, fewer where there are idle cores.
+RANGE_BYTES = 1_000_000
+TASK_BYTES = 64_000_000
 
 _CHUNK = 1 << 20
 _DATE = "2000-01-01T00:00:00Z"
@@ -44,6 +48,12 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _has_files(folder: str, suffix: str) -> bool:
+    system, path = _located(folder)
+    files = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return any(file.base_name.endswith(suffix) for file in files)
+
+
 @contextmanager
 def _finished_file(path: str) -> Iterator:
     """Write a file that appears under its name only when it is complete.
@@ -187,8 +197,10 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> int:
     Each archive is streamed through one task in small pieces, whatever its size or that of
     its records. Beside it lies ``<name>.index.json``, a line per record with ``archive``,
     ``offset``, ``length``, ``type`` and ``id``. A damaged archive fails the job, naming the
-    file and record. Returns the number of records.
+    file and record. Returns the number of records, 0 for a folder without archives.
     """
+    if not _has_files(source, ".warc.gz"):
+        return 0
     paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(source).select("path")
     paths = kept_apart(paths)
 
@@ -236,9 +248,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``page_id``, ``record_type`` (response or revisit), ``url``, ``refers_to``,
     ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits, whose digest and
     size are those of the page they refer to). Payloads are checked against their digests.
+    A folder without archives has no records.
     """
+    if not _has_files(folder, ".index.json"):
+        return spark.createDataFrame([], _READ)
     index = spark.read.schema("archive string, offset long, length long").json(f"{folder}/*.index.json")
     ranges = index.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES))
+    # The index is tiny, so the number of tasks must follow from the bytes that it points to.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-size // TASK_BYTES), min(-(-size // RANGE_BYTES), 2 * spark.sparkContext.defaultParallelism), 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -258,5 +276,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    dealt = ranges.repartition("archive", "range").sortWithinPartitions("archive", "offset")
+    dealt = ranges.repartition(tasks, "archive", "range").sortWithinPartitions("archive", "offset")
     return dealt.select("archive", "offset", "length").mapInArrow(read, _READ)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages of a corpus folder, normalise the archives, and report every record read back."""
+    scratch = scratch_path(spark, "archives")
+    write_archives(table(spark, folder, "pages"), f"{scratch}/whole")
+    normalise_archives(spark, f"{scratch}/whole", f"{scratch}/members")
+    records = read_archives(spark, f"{scratch}/members")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
