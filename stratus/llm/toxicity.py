@@ -28,7 +28,7 @@ STRIDE = 24
 # The network is fitted to at most this many labelled documents of either class, with so
 # many characters in all, taken in the order of a hash of their id.
 TRAINING_DOCS = 1200
-TRAINING_CHARS = 4_000_000
+TRAINING_CHARS = 3_000_000
 
 # Words and character four-grams that get a vector: those whose share of toxic documents
 # differs most clearly from that of others.
@@ -146,9 +146,13 @@ def raw_scores(model: Model, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-(_worst(text, logits, len(texts)).astype(float) - model.threshold)))
 
 
-def _telling(features: np.ndarray, texts: np.ndarray, toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that tell toxic texts from others, sorted, and how strongly each speaks for toxic."""
-    known, at = np.unique(features, return_inverse=True)
+def _telling(
+    known: np.ndarray, at: np.ndarray, texts: np.ndarray, toxic: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ``known`` features that tell toxic texts from others, and how strongly each speaks for toxic.
+
+    ``at`` has the place in ``known`` of every feature of the ``texts``.
+    """
     pairs = np.unique(at * len(toxic) + texts)
     at, marks = pairs // len(toxic), toxic[pairs % len(toxic)]
     bad, all_ = np.bincount(at, marks, len(known)), np.bincount(at, minlength=len(known))
@@ -160,26 +164,39 @@ def _telling(features: np.ndarray, texts: np.ndarray, toxic: np.ndarray, most: i
     return known[best], (bad - share * all_)[best] / np.sqrt(all_[best] + 1)
 
 
+def _all_words(texts: pa.Array) -> Words:
+    """The words of all texts, cut slice by slice to save memory."""
+    parts = [split_words(part.column(0), FOLDED) for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), size=500_000)]
+    bytes_before = np.cumsum([0] + [len(part.data) for part in parts])
+    words_before = np.cumsum([0] + [len(part.hashes) for part in parts])
+    return Words(
+        np.concatenate([part.hashes for part in parts]),
+        *(np.concatenate([getattr(part, side) + at for part, at in zip(parts, bytes_before)]) for side in ("starts", "ends")),
+        np.concatenate([part.first[:-1] + at for part, at in zip(parts, words_before)] + [words_before[-1:]]),
+        np.concatenate([part.data for part in parts]),
+    )
+
+
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
     """Fit the network to whole labelled texts; the same input gives the same model.
 
     Without examples of both classes there is nothing to learn, and every text scores low.
     """
     rng = np.random.default_rng(5)
-    words = split_words(pa.array([*texts, "a"], pa.string()), FOLDED)
+    words = _all_words(pa.array([*texts, "a"], pa.string()))
     toxic = np.append(toxic.astype(float), 0.0)
     vocabulary, which = _distinct(words)
     gram_word = np.repeat(np.arange(len(vocabulary.hashes)), np.diff(vocabulary.first))
-    known_words, word_weight = _telling(words.hashes, words.text_of, toxic, VOCABULARY)
+    known_words, word_weight = _telling(vocabulary.hashes, which, words.text_of, toxic, VOCABULARY)
     # Grams are counted once for each text and word.
     uses = np.unique(which * len(toxic) + words.text_of)
     used_word, used_text = uses // len(toxic), uses % len(toxic)
     per_word = np.diff(vocabulary.first)[used_word]
     start = np.repeat(vocabulary.first[used_word], per_word)
     step = np.arange(per_word.sum()) - np.repeat(np.cumsum(per_word) - per_word, per_word)
-    known_grams, gram_weight = _telling(
-        vocabulary.grams[start + step], np.repeat(used_text, per_word), toxic, GRAMS
-    )
+    grams, gram_at = np.unique(vocabulary.grams, return_inverse=True)
+    known_grams, gram_weight = _telling(grams, gram_at[start + step], np.repeat(used_text, per_word), toxic, GRAMS)
+    del uses, used_word, start, step
     lexicon = Lexicon(known_words, known_grams)
     word_ids, gram_ids = _found(known_words, vocabulary.hashes), _found(known_grams, vocabulary.grams)
     net = new_network(_INPUTS, _HIDDEN, rng)
