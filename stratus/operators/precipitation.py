@@ -168,7 +168,7 @@ def rolling_precipitation(daily: DataFrame, days: int = 7) -> DataFrame:
         "wsid",
         "date",
         F.count("precip_tenths").over(w).cast("int").alias("days_with_data"),
-        F.sum("precip_tenths").over(w).alias("_sum"),
+        F.coalesce(F.try_sum("precip_tenths").over(w), F.lit(2**63 - 1)).alias("_sum"),
     )
     return out.select(
         "wsid",

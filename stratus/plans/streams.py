@@ -42,7 +42,8 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/feed_messages.parquet"
     spark.read.parquet(path)
-    stream = feed.read_feed_stream(spark, "parquet", path=f"{path}*")
+    # A file stream takes a folder or a pattern; this pattern matches the one name only.
+    stream = feed.read_feed_stream(spark, "parquet", path=f"{path[:-1]}[{path[-1]}]")
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 

@@ -5,6 +5,9 @@ the partitions its new rows touch: the stored rows of those partitions and the n
 rows are reduced to the latest per key, staged under the shared checkpoint folder,
 and then written over the touched partitions with dynamic partition overwrite.
 Rerunning an upsert with the same rows leaves the table unchanged.
+
+A table made by ``create_tables`` notes its catalog name beside its folder, so that every
+write to the folder also registers the partitions it made, and all rows are found by name.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -88,6 +92,10 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
         held = _location(spark, f"`{database}`.`{name}`")
         if not _same_folder(held, path):
             raise ValueError(f"{database}.{name} already exists at {held}, not {path}")
+        if f"{database}.{name}" not in read_texts(spark, _names(path)):
+            write_text(spark, f"{_names(path)}/{database}.{name}", json.dumps(partitions))
+        if partitions and _exists(spark, path):
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
         rows.append((name, key, partitions, path))
     return spark.createDataFrame(
         rows, "table string, key array<string>, partitioned_by array<string>, location string"
@@ -95,10 +103,32 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Typed scan of a catalog table (any source; Parquet by default)."""
+    """Typed scan of a catalog table (any source; Parquet by default), with every row written so far."""
     return spark.table(name)
 
 
+def _names(path: str) -> str:
+    """The folder that lists the catalog names of the table stored at ``path``."""
+    return f"{path.rstrip('/')}__names"
+
+
+def _partition_sql(row: Row) -> str:
+    values = ("null" if value is None else "'" + str(value).replace("'", "\\'") + "'" for value in row)
+    return "PARTITION (" + ", ".join(f"`{name}` = {value}" for name, value in zip(row.__fields__, values)) + ")"
+
+
+def _register(spark: SparkSession, path: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    """Make the partitions of freshly written ``rows`` known under every catalog name of the table."""
+    names = [name for name in read_texts(spark, _names(path)) if spark.catalog.tableExists(name)]
+    parts = rows.select(*partition_by).distinct().collect() if names and partition_by else []
+    for name in names:
+        quoted = ".".join(f"`{part}`" for part in name.split("."))
+        for at in range(0, len(parts), 200):
+            some = " ".join(map(_partition_sql, parts[at : at + 200]))
+            spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS {some}")
+        spark.catalog.refreshTable(quoted)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -141,6 +171,7 @@ def _replace(spark: SparkSession, path: str, staged: str, partition_by: Sequence
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _register(spark, path, final, partition_by)
 
 
 def finish_interrupted_writes(spark: SparkSession, path: str) -> int:
@@ -178,8 +209,16 @@ def upsert(
     The overwrite is announced in a marker beside the table. If the job dies while it
     replaces the table's files, the next upsert (or ``finish_interrupted_writes``) finds
     the marker and completes the overwrite from the staged copy. One writer per table.
+
+    A table with a catalog name must be written with the partition columns it was made with.
     """
+    for name, made_with in read_texts(spark, _names(path)).items():
+        if json.loads(made_with) != list(partition_by):
+            raise ValueError(f"{name} is partitioned by {made_with}, not {list(partition_by)}")
     finish_interrupted_writes(spark, path)
+    # The new rows are read twice: for the partitions they touch, and to be merged.
+    held = new_rows.storageLevel.useMemory or new_rows.storageLevel.useDisk
+    new_rows = new_rows if held else new_rows.persist(StorageLevel.DISK_ONLY)
     columns = new_rows.columns
     ranked_new = new_rows.withColumn("_new", F.lit(1))
     if _exists(spark, path):
@@ -206,6 +245,8 @@ def upsert(
     _replace(spark, path, staged, partition_by, columns)
     remove_own_folder(spark, marker)
     remove_own_folder(spark, staged)
+    if not held:
+        new_rows.unpersist()
 
 
 def write_rejects(rejects: DataFrame, path: str, partition_by: Sequence[str]) -> None:
