@@ -19,12 +19,13 @@ from stratus.plans.ingest import ARCHIVE_ACCEPTED_SQL, DECODE_FEED_MESSAGES_SQL,
 from stratus.schemas import (
     DAILY_PRECIPITATION_SCHEMA,
     DAILY_TEMPERATURE_SCHEMA,
+    DAY_KEY,
     READING_COLUMNS,
     READING_KEY,
     READING_SCHEMA,
 )
 from stratus.session import scratch_path
-from stratus.sources import archive, feed, tables
+from stratus.sources import archive, feed, sinks, tables
 from stratus.streaming import feed_jobs
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -190,17 +191,19 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, f"{root}/preview", PREVIEW_SCHEMA)
 
 
+def _parsed_archive(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The accepted archive lines of a folder, parsed once; rejected ones go to a table with their reason."""
+    archive.parse_lines(archive.data_lines(table(spark, folder, "archive_lines"))).write.parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
+    rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    tables.write_rejects(rejects, f"{root}/archive_rejects", ["file_name"])
+    return parsed.where(F.col("reason").isNull())
+
+
 def backfill_archive_and_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table built end to end: the archive first, then the feed streamed on top."""
     root = scratch_path(spark, "backfill")
-    lines = table(spark, folder, "archive_lines")
-    parsed = archive.parse_lines(archive.data_lines(lines))
-    tables.write_rejects(
-        parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
-        f"{root}/archive_rejects",
-        ["file_name"],
-    )
-    accepted = parsed.where(F.col("reason").isNull()).select(
+    accepted = _parsed_archive(spark, folder, root).select(
         *READING_COLUMNS, archive.archive_arrival(F.col("file_name"), F.col("line_no")).alias("arrival")
     )
     tables.upsert(spark, accepted, f"{root}/hourly", READING_KEY, ["arrival"], ["year", "month"])
@@ -222,3 +225,35 @@ select {", ".join(READING_COLUMNS)} from (
                                order by tier desc, arrived desc nulls last, part desc, file_name desc nulls last,
                                         pos desc) as rk from u) where rk = 1
 """
+
+DAY_TOTALS_SCHEMA = T.StructType(
+    DAILY_PRECIPITATION_SCHEMA.fields[:4] + [T.StructField("messages", T.LongType())] + DAILY_PRECIPITATION_SCHEMA.fields[4:]
+)
+
+
+def archive_through_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive sent through a topic of its own, and what the consumer made of it day by day.
+
+    Accepted lines are sent as messages, and failed sends logged. One stream reads the topic
+    into the hourly table and the daily precipitation totals.
+    """
+    root = scratch_path(spark, "archive-feed")
+    accepted = _parsed_archive(spark, folder, root)
+    messages = accepted.select(F.col("wsid").alias("key"), sinks.reading_message().alias("value"))
+    sinks.send_each(messages, sinks.FileTopic(f"{root}/topic", "archive-readings"), f"{root}/failed_sends")
+    if tables.exists(spark, f"{root}/topic"):
+        q = feed_jobs.ingest_with_totals_stream(
+            feed.read_feed_stream(spark, "parquet", path=f"{root}/topic"),
+            f"{root}/hourly", f"{root}/daily", f"{root}/checkpoint", f"{root}/feed_rejects", AVAILABLE_NOW, MONTHS,
+        )
+        q.awaitTermination()
+    hours = _read(spark, f"{root}/hourly", READING_SCHEMA).groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("hours"))
+    daily = _read(spark, f"{root}/daily", DAY_TOTALS_SCHEMA)
+    return daily.join(hours, DAY_KEY).select(*DAY_KEY, "messages", "hours", "precip_tenths", "precipitation")
+
+
+ARCHIVE_THROUGH_FEED_SQL = f"""
+select wsid, year, month, day, count(*) as messages, count(distinct hour) as hours,
+  sum({TENTHS_SQL})::bigint as precip_tenths, sum({TENTHS_SQL}) / 10.0 as precipitation
+from ({ARCHIVE_ACCEPTED_SQL}) group by all
+"""

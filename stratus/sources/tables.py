@@ -94,7 +94,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
             raise ValueError(f"{database}.{name} already exists at {held}, not {path}")
         if f"{database}.{name}" not in read_texts(spark, _names(path)):
             write_text(spark, f"{_names(path)}/{database}.{name}", json.dumps(partitions))
-        if partitions and _exists(spark, path):
+        if partitions and exists(spark, path):
             spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
         rows.append((name, key, partitions, path))
     return spark.createDataFrame(
@@ -129,7 +129,8 @@ def _register(spark: SparkSession, path: str, rows: DataFrame, partition_by: Seq
         spark.catalog.refreshTable(quoted)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether rows were ever written to the Parquet table at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -166,6 +167,9 @@ def _markers(path: str) -> str:
 
 def _replace(spark: SparkSession, path: str, staged: str, partition_by: Sequence[str], columns: Sequence[str]) -> None:
     """Write the staged rows over the partitions they belong to (all of an unpartitioned table)."""
+    if partition_by and not exists(spark, staged):
+        # Without rows a partitioned write leaves no file, and there is no partition to replace.
+        return
     final = spark.read.parquet(staged).select(*columns)
     writer = final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -221,7 +225,7 @@ def upsert(
     new_rows = new_rows if held else new_rows.persist(StorageLevel.DISK_ONLY)
     columns = new_rows.columns
     ranked_new = new_rows.withColumn("_new", F.lit(1))
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path)
         touched = touched_filter(new_rows, partition_by)
         if touched is not None:

@@ -171,6 +171,62 @@ def running_precipitation(
     return _start(totals, batch, checkpoint, trigger, "update")
 
 
+def _add_to_totals(spark: SparkSession, admitted: DataFrame, path: str, batch: str, partition_by: tuple[str, ...]) -> None:
+    """Add the messages of a micro-batch to the stored totals of their days, once only.
+
+    Every row remembers the batch that changed it last and its totals before that, so a
+    batch that is replayed after a failure starts from the same totals again.
+    """
+    tables.finish_interrupted_writes(spark, path)
+    new = admitted.groupBy(*DAY_KEY).agg(
+        F.count(F.lit(1)).alias("new_messages"), total_tenths(precip_tenths("one_hour_precip")).alias("new_tenths")
+    )
+    nothing = F.struct(F.lit(0).cast("long").alias("messages"), F.lit(0).cast("long").alias("precip_tenths"))
+    if tables.exists(spark, path):
+        stored = spark.read.parquet(path).where(tables.touched_filter(admitted, partition_by))
+        so_far = F.when(F.col("batch") == batch, F.col("before")).otherwise(F.struct("messages", "precip_tenths"))
+        new = new.join(stored.select(*DAY_KEY, so_far.alias("before")), DAY_KEY, "left")
+        new = new.withColumn("before", F.coalesce("before", nothing))
+    else:
+        new = new.withColumn("before", nothing)
+    totals = new.select(
+        *DAY_KEY,
+        (F.col("before.messages") + F.col("new_messages")).alias("messages"),
+        F.coalesce(F.try_add("before.precip_tenths", "new_tenths"), F.lit(2**63 - 1)).alias("precip_tenths"),
+        F.lit(batch).alias("batch"),
+        "before",
+    )
+    tables.upsert(spark, _with_mm(totals), path, DAY_KEY, partition_by=partition_by)
+
+
+def ingest_with_totals_stream(
+    messages: DataFrame,
+    table_path: str,
+    totals_path: str,
+    checkpoint: str,
+    rejects_path: str | None = None,
+    trigger: dict | None = None,
+    partition_by: tuple[str, ...] = DAY_PARTITIONS,
+) -> StreamingQuery:
+    """Keep the hourly table and the daily precipitation totals in step, from one reading of the feed.
+
+    Both tables have taken in the same micro-batches: a batch counts as done only when both
+    are written. Every admitted message adds to its day's ``messages`` and ``precip_tenths``,
+    repeated hours included, exactly once even if its batch is replayed.
+    """
+    spark = messages.sparkSession
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        decoded = feed.decode(df).persist()
+        _quarantine(spark, decoded, rejects_path)
+        good = decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
+        tables.upsert(spark, good, table_path, READING_KEY, ["arrival"], partition_by)
+        _add_to_totals(spark, good, totals_path, f"{checkpoint}#{batch_id}", partition_by)
+        decoded.unpersist()
+
+    return _start(messages, batch, checkpoint, trigger)
+
+
 def current_conditions_stream(
     messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
