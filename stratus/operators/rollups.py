@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import precip_tenths, total_tenths
+from stratus.functions import precip_tenths, total_tenths, utc_date
 from stratus.operators import precipitation as precip
 from stratus.operators import temperature as temp
 from stratus.operators.calendar import month_is_closed, year_is_closed
@@ -81,7 +81,7 @@ def materialize_annual(readings: DataFrame, stored: DataFrame, as_of: dt.datetim
     return store(stored, computed, YEAR_KEY)
 
 
-def _every_grain(readings: DataFrame) -> DataFrame:
+def every_grain(readings: DataFrame) -> DataFrame:
     """Rollups of all days, months and years from one pass over the readings.
 
     ``period`` holds month and day, null where the grain has none. Mean, variance and
@@ -95,7 +95,7 @@ def _every_grain(readings: DataFrame) -> DataFrame:
         F.stddev_pop("temperature").alias("stdev"),
         total_tenths(precip_tenths("one_hour_precip")).alias("tenths"),
     )
-    grains = [F.struct(F.lit(grain).alias("grain"), _period(keys).alias("period")) for grain, keys in GRAINS.items()]
+    grains = [F.struct(F.lit(grain).alias("grain"), period(keys).alias("period")) for grain, keys in GRAINS.items()]
     return days.select("*", F.inline(F.array(*grains))).groupBy("grain", "wsid", "year", "period").agg(
         F.min("low").alias("low"),
         *[F.max(name).alias(name) for name in TEMPERATURE_FIELDS if name != "low"],
@@ -103,7 +103,7 @@ def _every_grain(readings: DataFrame) -> DataFrame:
     )
 
 
-def _period(keys: Sequence[str]) -> Column:
+def period(keys: Sequence[str]) -> Column:
     return F.struct(*[(F.col(c) if c in keys else F.lit(None)).cast("int").alias(c) for c in ("month", "day")])
 
 
@@ -119,7 +119,7 @@ def stale_rollups(
             F.lit(grain).alias("grain"),
             "wsid",
             "year",
-            _period(GRAINS[grain]).alias("period"),
+            period(GRAINS[grain]).alias("period"),
             F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("stored")) for f in fields])),
         )
         for grain, df, fields in (
@@ -128,7 +128,7 @@ def stale_rollups(
             ("annual", annual, ["precipitation"]),
         )
     ]
-    rows = reduce(DataFrame.unionByName, stored).join(_every_grain(readings), ["grain", "wsid", "year", "period"], "left")
+    rows = reduce(DataFrame.unionByName, stored).join(every_grain(readings), ["grain", "wsid", "year", "period"], "left")
     computed = F.coalesce(*[F.when(F.col("field") == f, F.col(f)) for f in [*TEMPERATURE_FIELDS, "precipitation"]])
     s, c = F.col("stored"), F.col("computed")
     return (
@@ -187,3 +187,56 @@ def refresh_daily(
         F.stddev_pop("temperature").alias("stdev"),
     )
     return store(stored, fresh, DAY_KEY)
+
+
+ROLLUP_REQUESTS = {"daily_temperature": "daily", "monthly_temperature": "monthly", "annual_precipitation": "annual"}
+
+
+def requested_rollups(
+    requests: DataFrame, readings: DataFrame, daily: DataFrame, monthly: DataFrame, annual: DataFrame
+) -> DataFrame:
+    """Where each rollup request gets its answer from, as if they were handled one after the other.
+
+    A request is answered from storage if its rollup was ``stored`` before, or if an earlier
+    request stored it; else it is ``computed``, if there are readings, and stored if its
+    period was over when the request came in. The first such request of a key is therefore
+    the only one to store it, and all later ones find it stored: no loop is needed.
+
+    Returns one row per request for a rollup: ``request_id``, ``kind``, ``source`` (stored,
+    computed or none), ``written``, the key (``grain``, ``wsid``, ``year``, ``period``) and
+    the computed values, for storing those with ``written``.
+    """
+    keys = ["grain", "wsid", "year", "period"]
+    grain = F.coalesce(*[F.when(F.col("kind") == kind, grain) for kind, grain in ROLLUP_REQUESTS.items()])
+    asked = requests.where(F.col("kind").isin(*ROLLUP_REQUESTS)).withColumn("grain", grain)
+    given = {g: reduce(Column.__and__, [F.col(c).isNotNull() for c in key]) for g, key in GRAINS.items()}
+    complete = F.coalesce(*[F.when(F.col("grain") == g, all_there) for g, all_there in given.items()])
+    own_period = F.coalesce(*[F.when(F.col("grain") == g, period(cs)) for g, cs in GRAINS.items()])
+    came = utc_date("received_at")
+    over = F.when(F.col("grain") == "annual", F.col("year") < F.year(came)).otherwise(
+        (F.col("year") < F.year(came)) | ((F.col("year") == F.year(came)) & (F.col("month") < F.month(came)))
+    )
+    asked = asked.select(
+        "request_id", "kind", "grain", "wsid", "year", own_period.alias("period"), complete.alias("complete"),
+        F.struct("received_at", "request_id").alias("turn"), F.coalesce(complete & over, F.lit(False)).alias("over"),
+    )
+    stored = [
+        df.select(F.lit(name).alias("grain"), "wsid", "year", period(GRAINS[name]).alias("period"))
+        for name, df in (("daily", daily), ("monthly", monthly), ("annual", annual))
+    ]
+    known = reduce(DataFrame.unionByName, stored).distinct().withColumn("was_stored", F.lit(True))
+    computed = every_grain(restrict(readings, asked.where("complete"), YEAR_KEY))
+    computed = computed.where(F.when(F.col("grain") == "annual", F.col("precipitation").isNotNull()).otherwise(F.col("high").isNotNull()))
+    # One row per requested key: its first request that may store it.
+    first = asked.where("complete").groupBy(*keys).agg(F.min(F.when(F.col("over"), F.col("turn"))).alias("first"))
+    facts = first.join(known, keys, "left").join(computed.withColumn("has_rows", F.lit(True)), keys, "left")
+    answered = asked.join(facts, keys, "left")
+    found = F.col("was_stored").isNotNull()
+    source = (
+        F.when(found, "stored").when(F.col("has_rows").isNull(), "none").when(F.col("first") < F.col("turn"), "stored").otherwise("computed")
+    )
+    written = ~found & F.col("has_rows").isNotNull() & (F.col("first") == F.col("turn"))
+    return answered.select(
+        "request_id", "kind", F.when(F.col("complete"), source).otherwise("none").alias("source"),
+        F.coalesce(F.col("complete") & written, F.lit(False)).alias("written"), *keys, *TEMPERATURE_FIELDS, "precipitation",
+    )

@@ -6,7 +6,7 @@ and ``export_*`` functions below them do the same work and write it to tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import utc_date
@@ -167,22 +167,24 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return feed.rejects(table(spark, folder, "feed_messages"))
 
 
+def stored_arrival() -> Column:
+    """Arrival order of a stored delivery in the hourly table: before all messages, by ``seq``."""
+    return F.struct(
+        F.lit(0).alias("tier"),
+        F.lit(None).cast("timestamp").alias("at"),
+        F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("int").alias("part"),
+        F.col("seq").cast("long").alias("pos"),
+    )
+
+
 def merged_readings(readings: DataFrame, messages: DataFrame) -> DataFrame:
     """Stored deliveries and admitted messages reduced to the latest delivery per key.
 
     Every admitted message arrives after every stored row; among stored rows the
     larger ``seq`` is later, among messages the greater (timestamp, partition, offset).
     """
-    stored = readings.select(
-        *READING_COLUMNS,
-        F.struct(
-            F.lit(0).alias("tier"),
-            F.lit(None).cast("timestamp").alias("at"),
-            F.lit(None).cast("string").alias("source"),
-            F.lit(None).cast("int").alias("part"),
-            F.col("seq").cast("long").alias("pos"),
-        ).alias("arrival"),
-    )
+    stored = readings.select(*READING_COLUMNS, stored_arrival().alias("arrival"))
     live = feed.admitted(messages).select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
     return latest_per_key(stored.unionByName(live), READING_KEY, ["arrival"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.operators import precipitation as precip
 from stratus.operators import rollups
@@ -15,6 +16,7 @@ from stratus.plans.precipitation import ANNUAL_PRECIPITATION_SQL
 from stratus.plans.temperature import DAILY_TEMPERATURE_SQL, MONTHLY_TEMPERATURE_SQL
 from stratus.schemas import DAY_KEY, MONTH_KEY, YEAR_KEY
 from stratus.operators.calendar import month_is_closed, year_is_closed
+from stratus.session import scratch_path
 from stratus.sources import feed, tables
 
 TEMPERATURE_FIELDS = rollups.TEMPERATURE_FIELDS
@@ -219,3 +221,69 @@ def store_closed_rollups(
     tables.upsert(spark, daily, f"{location}/daily_temp_rollups", DAY_KEY, partition_by=["year", "month"])
     tables.upsert(spark, monthly, f"{location}/monthly_temp_rollups", MONTH_KEY, partition_by=["year"])
     tables.upsert(spark, annual, f"{location}/annual_precip_rollups", YEAR_KEY, partition_by=["year"])
+
+
+def answer_and_store(spark: SparkSession, requests: DataFrame, readings_df: DataFrame, location: str) -> DataFrame:
+    """Answer rollup requests from the stored tables under ``location``, and store what they had computed.
+
+    Rollups that are already stored never change. Returns what ``requested_rollups`` does.
+    """
+    places = {
+        "daily": (f"{location}/daily_temp_rollups", DAY_KEY, TEMPERATURE_FIELDS, ["year", "month"]),
+        "monthly": (f"{location}/monthly_temp_rollups", MONTH_KEY, ["high", "low"], ["year"]),
+        "annual": (f"{location}/annual_precip_rollups", YEAR_KEY, ["precipitation"], ["year"]),
+    }
+    stored = [spark.read.parquet(path) for path, *_ in places.values()]
+    answers = scratch_path(spark, "answers")
+    rollups.requested_rollups(requests, readings_df, *stored).write.parquet(answers)
+    answered = spark.read.parquet(answers)
+    new = answered.where("written").select("*", "period.*")
+    for grain, (path, key, values, parts) in places.items():
+        tables.upsert(spark, new.where(F.col("grain") == grain).select(*key, *values), path, key, partition_by=parts)
+    return answered
+
+
+def copy_rollups(spark: SparkSession, folder: str, location: str) -> None:
+    """Copy the stored rollup tables of a folder, partitioned as ``upsert`` keeps them."""
+    for name in ("daily_temp_rollups", "monthly_temp_rollups", "annual_precip_rollups"):
+        parts = ["year", "month"] if name == "daily_temp_rollups" else ["year"]
+        table(spark, folder, name).write.partitionBy(*parts).parquet(f"{location}/{name}")
+
+
+def store_requested_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the logged rollup requests over copies of a folder's rollup tables, storing what was computed."""
+    root = scratch_path(spark, "requested")
+    copy_rollups(spark, folder, root)
+    answered = answer_and_store(spark, table(spark, folder, "query_requests"), readings(spark, folder), root)
+    return answered.select("request_id", "kind", "source", "written")
+
+
+STORE_REQUESTED_ROLLUPS_SQL = f"""
+with k as (
+  select request_id, received_at, kind, wsid, year,
+    case when kind <> 'annual_precipitation' then month end as month, case when kind = 'daily_temperature' then day end as day,
+    wsid is not null and year is not null and (kind = 'annual_precipitation' or month is not null)
+      and (kind <> 'daily_temperature' or day is not null) as complete,
+    year < year(received_at) or (kind <> 'annual_precipitation' and year = year(received_at) and month < month(received_at)) as over
+  from query_requests where kind in ('daily_temperature', 'monthly_temperature', 'annual_precipitation')),
+s as (select 'daily_temperature' as kind, wsid, year, month, day from daily_temp_rollups
+      union select 'monthly_temperature', wsid, year, month, null from monthly_temp_rollups
+      union select 'annual_precipitation', wsid, year, null, null from annual_precip_rollups),
+c as (select 'daily_temperature' as kind, wsid, year, month, day from ({DAILY_TEMPERATURE_SQL})
+      union select 'monthly_temperature', wsid, year, month, null from ({MONTHLY_TEMPERATURE_SQL})
+      union select 'annual_precipitation', wsid, year, null, null from ({ANNUAL_PRECIPITATION_SQL})),
+j as (select k.*, complete and s.kind is not null as was_stored, complete and c.kind is not null as computable
+      from k left join s on k.kind = s.kind and k.wsid = s.wsid and k.year = s.year
+          and k.month is not distinct from s.month and k.day is not distinct from s.day
+      left join c on k.kind = c.kind and k.wsid = c.wsid and k.year = c.year
+          and k.month is not distinct from c.month and k.day is not distinct from c.day),
+w as (select request_id from (select *, row_number() over (partition by kind, wsid, year, month, day order by received_at, request_id) as n
+      from j where over and computable and not was_stored) where n = 1)
+select request_id, kind,
+  case when was_stored or exists (select 1 from j e join w using (request_id) where e.kind = j.kind and e.wsid = j.wsid and e.year = j.year
+         and e.month is not distinct from j.month and e.day is not distinct from j.day
+         and (e.received_at, e.request_id) < (j.received_at, j.request_id)) then 'stored'
+    when computable then 'computed' else 'none' end as source,
+  exists (select 1 from w where w.request_id = j.request_id) as written
+from j
+"""

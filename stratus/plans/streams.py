@@ -26,7 +26,7 @@ from stratus.schemas import (
 )
 from stratus.session import scratch_path
 from stratus.sources import archive, feed, sinks, tables
-from stratus.streaming import feed_jobs
+from stratus.streaming import feed_jobs, outages
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -257,3 +257,31 @@ select wsid, year, month, day, count(*) as messages, count(distinct hour) as hou
   sum({TENTHS_SQL})::bigint as precip_tenths, sum({TENTHS_SQL}) / 10.0 as precipitation
 from ({ARCHIVE_ACCEPTED_SQL}) group by all
 """
+
+SILENCES_SCHEMA = T.StructType(
+    [
+        T.StructField("wsid", T.StringType()),
+        T.StructField(
+            "silences",
+            T.ArrayType(T.StructType([T.StructField("last_seen", T.TimestampType()), T.StructField("back_at", T.TimestampType())])),
+        ),
+    ]
+)
+
+
+def stream_station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of more than 24 hours without a message from a station, from the outage watch."""
+    root = scratch_path(spark, "stream-outages")
+    # One batch over all messages: timers would keep a run "until all is done" going for ever.
+    q = outages.outage_stream(feed_stream(spark, folder), f"{root}/silences", f"{root}/alerts", f"{root}/checkpoint", {"once": True})
+    q.awaitTermination()
+    gaps = _read(spark, f"{root}/silences", SILENCES_SCHEMA).select("wsid", F.inline("silences"))
+    hours = (F.unix_micros("back_at") - F.unix_micros("last_seen")) / F.lit(3.6e9)
+    return gaps.withColumn("silent_hours", hours)
+
+
+STREAM_STATION_OUTAGES_SQL = f"""{_FEED_CTE}
+select wsid, last_seen, back_at, (epoch_us(back_at) - epoch_us(last_seen)) / 3.6e9 as silent_hours
+from (select wsid, "timestamp" as back_at, lag("timestamp") over (partition by wsid order by "timestamp") as last_seen from f)
+where epoch_us(back_at) - epoch_us(last_seen) > 86400000000
+"""

@@ -98,6 +98,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(started, target)
 
 
+def _text(fs, path) -> str:
+    stream = fs.open(path)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text
+
+
 def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
     """The small text files that ``write_text`` finished in a folder, by name; none if it is missing."""
     jvm = spark.sparkContext._jvm
@@ -107,7 +114,15 @@ def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
     for status in fs.listStatus(root) if fs.exists(root) else ():
         name = status.getPath().getName()
         if not name.endswith(".tmp"):
-            stream = fs.open(status.getPath())
-            texts[name] = bytes(stream.readAllBytes()).decode()
-            stream.close()
+            texts[name] = _text(fs, status.getPath())
     return texts
+
+
+def newest_text(spark: SparkSession, folder: str) -> tuple[str | None, str | None]:
+    """Name and text of the last file, by name, that ``write_text`` finished in a folder; None without any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in (fs.listStatus(root) if fs.exists(root) else ())]
+    name = max((name for name in names if not name.endswith(".tmp")), default=None)
+    return name, name and _text(fs, jvm.org.apache.hadoop.fs.Path(root, name))

@@ -99,13 +99,14 @@ def hourly_message_counts(messages: DataFrame) -> DataFrame:
 # --- streaming jobs -----------------------------------------------------------------
 
 
-def _start(
+def start_batches(
     df: DataFrame,
     batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``batch``."""
     writer = df.writeStream.outputMode(output_mode).foreachBatch(batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
@@ -145,7 +146,7 @@ def ingest_stream(
         tables.upsert(spark, good, table_path, READING_KEY, ["arrival"], partition_by)
         decoded.unpersist()
 
-    return _start(messages, batch, checkpoint, trigger)
+    return start_batches(messages, batch, checkpoint, trigger)
 
 
 def running_precipitation(
@@ -168,7 +169,7 @@ def running_precipitation(
         tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=partition_by)
         rows.unpersist()
 
-    return _start(totals, batch, checkpoint, trigger, "update")
+    return start_batches(totals, batch, checkpoint, trigger, "update")
 
 
 def _add_to_totals(spark: SparkSession, admitted: DataFrame, path: str, batch: str, partition_by: tuple[str, ...]) -> None:
@@ -224,7 +225,7 @@ def ingest_with_totals_stream(
         _add_to_totals(spark, good, totals_path, f"{checkpoint}#{batch_id}", partition_by)
         decoded.unpersist()
 
-    return _start(messages, batch, checkpoint, trigger)
+    return start_batches(messages, batch, checkpoint, trigger)
 
 
 def current_conditions_stream(
@@ -239,7 +240,7 @@ def current_conditions_stream(
         tables.upsert(spark, rows, table_path, ["wsid"])
         rows.unpersist()
 
-    return _start(latest, batch, checkpoint, trigger, "update")
+    return start_batches(latest, batch, checkpoint, trigger, "update")
 
 
 def daily_temperature_stream(
@@ -268,7 +269,7 @@ def daily_temperature_stream(
         tables.upsert(spark, days, table_path, DAY_KEY, partition_by=partition_by)
         adm.unpersist()
 
-    return _start(messages, batch, checkpoint, trigger)
+    return start_batches(messages, batch, checkpoint, trigger)
 
 
 def late_message_stream(
@@ -287,7 +288,7 @@ def late_message_stream(
         tables.upsert(spark, rows, table_path, DAY_KEY, partition_by=partition_by)
         rows.unpersist()
 
-    return _start(counts, batch, checkpoint, trigger, "update")
+    return start_batches(counts, batch, checkpoint, trigger, "update")
 
 
 def hourly_count_stream(
@@ -303,7 +304,7 @@ def hourly_count_stream(
         tables.upsert(spark, rows, table_path, ["topic", "partition", "arrival_hour"], partition_by=["arrival_date"])
         rows.unpersist()
 
-    return _start(counts, batch, checkpoint, trigger, "update")
+    return start_batches(counts, batch, checkpoint, trigger, "update")
 
 
 def preview_stream(messages: DataFrame, n: int = 10, trigger: dict | None = None) -> StreamingQuery:
@@ -332,7 +333,7 @@ def preview_table_stream(
             table_path
         )
 
-    return _start(messages, batch, checkpoint, trigger)
+    return start_batches(messages, batch, checkpoint, trigger)
 
 
 def delay_percentiles(admitted: DataFrame, accuracy: int = 10_000) -> DataFrame:
