@@ -196,8 +196,13 @@ def _families(classes: DataFrame) -> DataFrame:
         lambda a, i: F.transform(F.slice("nodes", i + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b"))),
     )
     pairs = small.select("nodes").distinct().select(F.inline(F.flatten(pairs))).distinct()
+    # A text joins the first leader of its large buckets, and its other leaders join that one too:
+    # texts of one family have most leaders in common, so few links say the same.
     large = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("leader")))
-    return components(_pruned(pairs, classes).union(large.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()))
+    large = large.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    joined = F.array_append(F.slice("leaders", 2, BANDS), F.col("node"))
+    large = large.select(F.col("leaders")[0].alias("a"), F.explode(joined).alias("b")).distinct()
+    return components(_pruned(pairs, classes).union(large))
 
 
 def _compared(texts: DataFrame) -> DataFrame:
