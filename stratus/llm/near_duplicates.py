@@ -1,11 +1,12 @@
 """Joining documents whose word five-grams have a Jaccard similarity of 0.8 or more.
 
 Documents with equal five-grams are one text, compared once. Texts meet when a band of their
-MinHash values agrees. Pairs from small buckets of a band are dropped when, given how many of
-their MinHash values agree, the probability that they reach the threshold is negligible; a
-large bucket stays together whole. What this connects is a family, outside of which no text
-has a similar one. Within a family the five-grams of all texts are compared with each other,
-in blocks, so that a large family is spread over many tasks and makes no row per pair.
+MinHash values agrees. A pair is dropped when, given how many of its MinHash values agree, the
+probability that it reaches the threshold is negligible. Small buckets of a band are taken
+apart into pairs for this; in large ones a text is compared with those that nothing has
+reached yet. What stays connected is a family, outside of which no text has a similar one.
+Within a family the five-grams of all texts are compared with each other, in blocks, so that
+a large family is spread over many tasks and makes no row per pair.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
@@ -29,6 +30,8 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 30, 4
 # Buckets of up to this many texts are taken apart into pairs.
 SMALL_BUCKET = 8
+# Larger buckets are compared in blocks of about this many signatures at most.
+BLOCK_SIGNATURES = 10_000
 # A family is compared in blocks of about this many texts and bytes at most.
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 8_000_000
 
@@ -97,18 +100,44 @@ def _least_agreement() -> np.ndarray:
     return needed
 
 
+def _may_reach(one: np.ndarray, other: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Which rows of two arrays of signatures stay when their values are compared step by step."""
+    left, agreeing = np.arange(len(other)), np.zeros(len(other), int)
+    for n in range(_STEP, _HASHES + 1, _STEP):
+        agreeing = agreeing + (one[left, n - _STEP : n] == other[left, n - _STEP : n]).sum(1)
+        stay = agreeing >= needed[n]
+        left, agreeing = left[stay], agreeing[stay]
+    return left
+
+
+def _signature_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, _HASHES)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     needed = _least_agreement()
     for batch in batches:
-        one, other = (
-            np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, _HASHES)
-            for name in ("signature_a", "signature_b")
-        )
-        left, agreeing = np.arange(batch.num_rows), np.zeros(batch.num_rows, int)
-        for n in range(_STEP, _HASHES + 1, _STEP):
-            agreeing[left] += (one[left, n - _STEP : n] == other[left, n - _STEP : n]).sum(1)
-            left = left[agreeing[left] >= needed[n]]
-        yield batch.select(["a", "b"]).take(pa.array(left))
+        one, other = (_signature_rows(batch.column(name)) for name in ("signature_a", "signature_b"))
+        yield batch.select(["a", "b"]).take(pa.array(_may_reach(one, other, needed)))
+
+
+def _reached(signatures: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """For every text the first one that likely pairs lead to, directly or through others.
+
+    A text once reached is not compared again with those that reached it, so a bucket of
+    similar texts takes one comparison each, and only unlike texts meet all others.
+    """
+    first, rest, others = np.arange(len(signatures)), np.arange(len(signatures)), signatures
+    while len(rest) > 1:
+        root, waiting, rest, others = rest[0], [rest[0]], rest[1:], others[1:]
+        while waiting and len(rest):
+            one = np.broadcast_to(signatures[waiting.pop()], others.shape)
+            near = _may_reach(one, others, needed)
+            if len(near):
+                first[rest[near]] = root
+                waiting.extend(rest[near].tolist())
+                rest, others = np.delete(rest, near), np.delete(others, near, 0)
+    return first
 
 
 def _common(hashes: np.ndarray, owner: np.ndarray, n: int, split: int) -> np.ndarray:
@@ -184,11 +213,51 @@ def _pruned(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return kept_apart(whole.mapInArrow(_likely, f"a {_KEY}, b {_KEY}"))
 
 
+def _in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Deal the rows of every group (``root``, ``node``) to pairs of blocks (``low``, ``high``).
+
+    ``blocks`` is the number of blocks of a group. Any two of its rows meet in some pair,
+    though no task has the whole group.
+    """
+    large = small_side(kept_apart(rows.groupBy("root").agg(blocks.cast("int").alias("blocks")).where("blocks > 1")))
+    return (
+        rows.join(large, "root", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))))
+        .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .drop("blocks", "other")
+    )
+
+
+def _joined_in_buckets(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect what likely pairs connect within large buckets.
+
+    Buckets with the same first text (``root``) are compared as one.
+    """
+    needed = _least_agreement()
+
+    def links(table: pa.Table) -> pa.Table:
+        first = _reached(_signature_rows(table.column("signature")), needed)
+        some = np.flatnonzero(first != np.arange(len(first)))
+        nodes = table.column("node").combine_chunks()
+        return pa.table({"a": nodes.take(pa.array(first[some])), "b": nodes.take(pa.array(some))})
+
+    dealt = _in_blocks(kept_apart(met.distinct()), F.ceil(F.count(F.lit(1)) / BLOCK_SIGNATURES))
+    dealt = dealt.join(classes.select("node", "signature"), "node").select("root", "low", "high", "node", "signature")
+    found = dealt.groupBy("root", "low", "high").applyInArrow(links, f"a {_KEY}, b {_KEY}")
+    # A text joins the first of those that it was linked with, and the others join that one too:
+    # texts of one family have most of them in common, so few links say the same.
+    found = found.groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("firsts"))
+    joined = F.array_append(F.slice("firsts", 2, F.size("firsts")), F.col("b"))
+    return found.select(F.col("firsts")[0].alias("a"), F.explode(joined).alias("b")).distinct()
+
+
 def _families(classes: DataFrame) -> DataFrame:
     """Label texts with their family (``node``, ``root``); a text without one has no similar text."""
     bands = [F.xxhash64(F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS), F.lit(i)) for i in range(BANDS)]
     met = classes.select("node", F.explode(F.array(*bands)).alias("band"))
-    buckets = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader")).where("n > 1")
+    buckets = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("root")).where("n > 1")
     shared = kept_apart(met.join(buckets, "band"))
     small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     pairs = F.transform(
@@ -196,26 +265,14 @@ def _families(classes: DataFrame) -> DataFrame:
         lambda a, i: F.transform(F.slice("nodes", i + 2, SMALL_BUCKET), lambda b: F.struct(a.alias("a"), b.alias("b"))),
     )
     pairs = small.select("nodes").distinct().select(F.inline(F.flatten(pairs))).distinct()
-    # A text joins the first leader of its large buckets, and its other leaders join that one too:
-    # texts of one family have most leaders in common, so few links say the same.
-    large = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("leader")))
-    large = large.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    joined = F.array_append(F.slice("leaders", 2, BANDS), F.col("node"))
-    large = large.select(F.col("leaders")[0].alias("a"), F.explode(joined).alias("b")).distinct()
-    return components(_pruned(pairs, classes).union(large))
+    large = shared.where(F.col("n") > SMALL_BUCKET).select("root", "node")
+    return components(_pruned(pairs, classes).union(_joined_in_buckets(large, classes)))
 
 
 def _compared(texts: DataFrame) -> DataFrame:
     """The links within every family of ``texts`` (``root``, ``node``, ``text``), as ``_links`` gives them."""
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
-    large = small_side(kept_apart(texts.groupBy("root").agg(blocks.cast("int").alias("blocks")).where("blocks > 1")))
-    dealt = (
-        texts.join(large, "root", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))))
-        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text")
-    )
+    dealt = _in_blocks(texts, blocks).select("root", "low", "high", "block", "node", "text")
     return kept_apart(dealt.groupBy("root", "low", "high").applyInArrow(_links, f"a {_KEY}, b {_KEY}, n_links long"))
 
 
