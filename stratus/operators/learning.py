@@ -1,21 +1,24 @@
-"""Models over current readings: a rain-occurrence classifier and station climate clusters.
+"""Models over current readings: rain occurrence, tomorrow's temperature and station climate clusters.
 
-Both are Spark ML pipelines: feature preparation is built-in column expressions, and
+All are Spark ML pipelines: feature preparation is built-in column expressions, and
 training runs distributed (histogram aggregation for the trees, distributed k-means),
 so no reading leaves the executors.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import precip_tenths
+from stratus.functions import hour_start, precip_tenths
 from stratus.operators.series import latest_values
 from stratus.schemas import READING_KEY
 
@@ -93,6 +96,53 @@ def wet_labels(readings: DataFrame) -> DataFrame:
     return cur.select(*READING_KEY, (F.col("one_hour_precip") > 0).cast("double").alias("label"))
 
 
+# No temperature is lower; stored values below it are no measurements.
+ABSOLUTE_ZERO = -273.15
+# Readings beyond these (in °C) are taken as these, so that one absurd value cannot bend the model.
+COLDEST, HOTTEST = -90.0, 60.0
+
+
+def temperature_series(readings: DataFrame) -> DataFrame:
+    """Real hours with a possible temperature: ``wsid``, ``year``, ``time`` and ``temperature``."""
+    time = hour_start("year", "month", "day", "hour")
+    latest = latest_values(readings, ["temperature"]).select("wsid", "year", time.alias("time"), "temperature")
+    return latest.where(F.col("time").isNotNull() & (F.col("temperature") >= ABSOLUTE_ZERO))
+
+
+def forecast_temperature(readings: DataFrame, train_years=(2019, 2020), score_years=(2021,)) -> DataFrame:
+    """Forecast each station's temperature 24 hours after every reading of ``score_years``.
+
+    A linear regression over the temperature now, its means over the past day, week and month,
+    the mean of this hour of day over the past week, and the season and time of day. It is
+    fitted by least squares to all readings of ``train_years`` that have one 24 hours later.
+    Without any, no change is forecast. Returns ``wsid``, ``time`` and ``forecast`` in °C.
+    """
+    series = temperature_series(readings).withColumn("t", F.greatest(F.lit(COLDEST), F.least(F.lit(HOTTEST), "temperature")))
+    series = series.withColumn("h", (F.unix_timestamp("time") / 3600).cast("long"))
+    station = Window.partitionBy("wsid").orderBy("h")
+    same_hour = Window.partitionBy("wsid", F.col("h") % 24).orderBy("h").rangeBetween(-6 * 24, 0)
+    year_angle, day_angle = F.col("h") * (2 * math.pi / (365.25 * 24)), F.col("h") * (2 * math.pi / 24)
+    waves = [wave(n * angle) for angle in (year_angle, day_angle) for n in (1, 2) for wave in (F.sin, F.cos)]
+    past = [F.avg("t").over(station.rangeBetween(1 - hours, 0)) for hours in (24, 7 * 24, 30 * 24)]
+    inputs = [F.col("t"), *past, F.avg("t").over(same_hour), *waves]
+    names = [f"x{i}" for i in range(len(inputs))]
+    data = series.select(
+        "wsid", "year", "time", "temperature",
+        F.max("t").over(station.rangeBetween(24, 24)).alias("label"),
+        *[value.alias(name) for value, name in zip(inputs, names)],
+    )
+    wanted = data.where(F.col("year").isin(*score_years))
+    known = data.where(F.col("year").isin(*train_years) & F.col("label").isNotNull())
+    # A label from a later year is not among what may be learned from.
+    known = known.where(F.year(F.col("time") + F.expr("interval 24 hours")).isin(*train_years)).persist()
+    if known.isEmpty():
+        return wanted.select("wsid", "time", F.col("temperature").alias("forecast"))
+    stages = [VectorAssembler(inputCols=names, outputCol="features"), LinearRegression(predictionCol="forecast", regParam=1e-4)]
+    model = Pipeline(stages=stages).fit(known)
+    known.unpersist()
+    return model.transform(wanted).select("wsid", "time", "forecast")
+
+
 def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster reporting stations by their calendar-month temperature and precipitation.
 

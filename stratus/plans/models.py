@@ -1,4 +1,4 @@
-"""Model jobs: rain occurrence scoring and station climate clusters."""
+"""Model jobs: rain occurrence, tomorrow's temperature and station climate clusters."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def rain_occurrence_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learning.rain_classifier(readings(spark, folder))
 
 
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The temperature 24 hours after every 2021 reading, learned from 2019-2020 readings."""
+    return learning.forecast_temperature(readings(spark, folder))
+
+
 def station_climate_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Reporting stations clustered by calendar-month temperature and precipitation."""
     return learning.climate_clusters(readings(spark, folder), k=k)

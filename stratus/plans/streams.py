@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from stratus.plans.catalog import REAL_HOUR_SQL, TENTHS_SQL, table
 from stratus.plans.ingest import ARCHIVE_ACCEPTED_SQL, DECODE_FEED_MESSAGES_SQL, FEED_ADMISSION_SQL
 from stratus.schemas import (
+    ARCHIVE_LINE_SCHEMA,
     DAILY_PRECIPITATION_SCHEMA,
     DAILY_TEMPERATURE_SCHEMA,
     DAY_KEY,
@@ -26,7 +27,7 @@ from stratus.schemas import (
 )
 from stratus.session import scratch_path
 from stratus.sources import archive, feed, sinks, tables
-from stratus.streaming import feed_jobs, outages
+from stratus.streaming import archive_jobs, feed_jobs, outages
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -34,6 +35,14 @@ AVAILABLE_NOW = {"availableNow": True}
 MONTHS = ("year", "month")
 
 
+def _only(spark: SparkSession, folder: str, name: str) -> str:
+    """A pattern for a stream to read one table of a folder by; a missing table raises."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    spark.read.parquet(path)
+    # A file stream takes a folder or a pattern; this pattern matches the one name only.
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's feed table as a file stream (each file is one or more micro-batches).
 
@@ -41,10 +50,7 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     JSON decoding; a Kafka source gets the same effect from its ``minPartitions``
     option. The table may be one file or a folder of part files; a missing table raises.
     """
-    path = f"{folder.rstrip('/')}/feed_messages.parquet"
-    spark.read.parquet(path)
-    # A file stream takes a folder or a pattern; this pattern matches the one name only.
-    stream = feed.read_feed_stream(spark, "parquet", path=f"{path[:-1]}[{path[-1]}]")
+    stream = feed.read_feed_stream(spark, "parquet", path=_only(spark, folder, "feed_messages"))
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
@@ -285,3 +291,28 @@ select wsid, last_seen, back_at, (epoch_us(back_at) - epoch_us(last_seen)) / 3.6
 from (select wsid, "timestamp" as back_at, lag("timestamp") over (partition by wsid order by "timestamp") as last_seen from f)
 where epoch_us(back_at) - epoch_us(last_seen) > 86400000000
 """
+
+
+LOG_SCHEMA = "file_name string, lines long, accepted long, rejected long, hours long, kept long"
+
+
+def stream_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder's archive lines as a stream, and return what every file brought."""
+    root = scratch_path(spark, "archive-files")
+    arriving = spark.readStream.schema(ARCHIVE_LINE_SCHEMA).parquet(_only(spark, folder, "archive_lines"))
+    archive_jobs.archive_stream(arriving, root, f"{root}/checkpoint", lambda lines: lines, AVAILABLE_NOW).awaitTermination()
+    if not tables.exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return archive_jobs.file_log(spark, root)
+
+
+STREAM_ARCHIVE_FILES_SQL = f"""
+with a as ({ARCHIVE_ACCEPTED_SQL}),
+r as (select *, row_number() over (partition by wsid, year, month, day, hour order by file_name desc, line_no desc) as rk from a),
+f as (select file_name, count(*) as accepted, count(distinct row(wsid, year, month, day, hour)) as hours,
+        count(*) filter (where rk = 1) as kept from r group by all),
+l as (select file_name, count(*) as lines from archive_lines where ends_with(file_name, '.csv.gz') group by all)
+select file_name, lines, coalesce(accepted, 0) as accepted, lines - coalesce(accepted, 0) as rejected,
+  coalesce(hours, 0) as hours, coalesce(kept, 0) as kept
+from l left join f using (file_name)
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stratus.operators.joins import small_side
 
 
-def numbered_lines(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
-    """``file_name, line_no, line`` of every file at ``path`` (optionally name-filtered).
+def numbered_lines(spark: SparkSession, path: str | list[str], glob: str | None = None, recursive: bool = False) -> DataFrame:
+    """``file_name, line_no, line`` of every file at ``path``, or at each of several (optionally name-filtered).
 
     Only ``\\n`` ends a line, so a carriage return stays at the end of its line; a final
     newline makes no extra line. Line numbers are exact and 1-based without reading a

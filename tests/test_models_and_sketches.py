@@ -171,3 +171,23 @@ def test_climate_cluster_profiles_match_sql(spark, sf001):
     assert set(clusters) <= set(expected)
     for wsid, row in clusters.items():
         assert row["mean_temperature"] == pytest.approx(expected[wsid], rel=1e-9, abs=1e-9)
+
+
+def test_forecasts_beat_no_change(spark, sf001):
+    readings = spark.read.parquet(f"{sf001}/hourly_readings.parquet")
+    series = learning.temperature_series(readings)
+    found = M.temperature_forecast(spark, sf001).persist()
+    wanted = series.where("year = 2021")
+    assert found.count() == wanted.count() == found.select("wsid", "time").distinct().count()
+    assert found.where("forecast is null or isnan(forecast)").isEmpty()
+    later = series.selectExpr("wsid", "time - interval 24 hours as time", "temperature as later")
+    known = found.join(wanted, ["wsid", "time"]).join(later, ["wsid", "time"])
+    error, no_change = known.selectExpr("avg(abs(forecast - later))", "avg(abs(temperature - later))").first()
+    assert error <= 0.9 * no_change
+
+
+def test_forecast_without_anything_to_learn_from(spark):
+    # Made-up readings of 2021 alone.
+    rows = [("s", 2021, 1, 1, hour, float(hour), hour) for hour in range(3)]
+    readings = spark.createDataFrame(rows, "wsid string, year int, month int, day int, hour int, temperature double, seq long")
+    assert sorted(row.forecast for row in learning.forecast_temperature(readings).collect()) == [0.0, 1.0, 2.0]
