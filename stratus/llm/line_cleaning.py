@@ -34,12 +34,15 @@ ENTRY_WORDS = 4
 
 _MARKS = re.compile(r"[#*$%&<>{}\\^~=]+|[!?]{2,}|[.,;:]{4,}")
 _BETWEEN_ENTRIES = re.compile(r"\s[|›»·•>]\s")
-# Phrases of notices that sites repeat on every page, in lower case.
+# Phrases of notices that sites repeat on every page, in lower case. Ordinary sentences have
+# some of them too, which mark a notice only where they open the line.
 _NOTICES = re.compile(
-    r"all rights reserved|©|copyright \(c\)|licensed under|terms of (?:use|service)|privacy policy"
-    r"|cookie policy|use cookies|accept (?:all )?cookies|enable javascript|click here|read more"
-    r"|sign up for our newsletter|subscribe to our|follow us on|share (?:this|on)|skip to (?:main )?content"
+    r"all rights reserved|©|copyright \(c\)|terms of (?:use|service)|privacy policy|cookie policy|use cookies"
+    r"|accept (?:all )?cookies|enable javascript|sign up for our newsletter|skip to (?:main )?content"
+    r"|^\W*(?:licensed under|click here|read more|subscribe to our|follow us on|share (?:this|on))"
 )
+# A line is boilerplate when it has a notice for every so many words; a long text that mentions one is not.
+WORDS_PER_NOTICE = 15
 
 
 def line_fault(line: str, n_words: int) -> str | None:
@@ -48,7 +51,7 @@ def line_fault(line: str, n_words: int) -> str | None:
         return "navigation"
     if len(_MARKS.findall(line)) * WORDS_PER_SYMBOL > max(n_words, WORDS_PER_SYMBOL):
         return "punctuation"
-    if _NOTICES.search(line.lower()):
+    if len(_NOTICES.findall(line.lower())) * WORDS_PER_NOTICE >= n_words:
         return "boilerplate"
     return None
 

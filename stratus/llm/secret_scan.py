@@ -89,6 +89,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         sum(own.count(c) for c in "aeiouAEIOU") / n,
         own.count("/") + own.count("_") + own.count("-"),
         float(text[start - 1 : start] in ("/", ".", "#", "?", "&") or text[end : end + 1] in ("/", ".") and text[end + 1 : end + 2].isalnum()),
+        float(text[end : end + 1] == "("),
         float(bool(_UUID.match(own))),
         float(bool(_KEY_PREFIX.match(own))),
         float(bool(_SECRET_NAME.search(before))),
@@ -112,6 +113,10 @@ def example_findings(n: int = 3000, seed: int = 4) -> list[Finding]:
         parts = [some(low, 3, 4, 6), some(digits, 1, 2, 4), some("!@#$%&*?-.", 1, 2), some(up + low, 2, 3)]
         return "".join(rng.choice([parts[:2], parts[:3], parts[3:] + parts[:2], parts[::-1], [parts[3], parts[2], parts[0], parts[1], "!"]]))
 
+    def camel() -> str:
+        name = rng.choice([str.title, str.lower])(some(low, 3, 5, 6)) + some(digits, 1, 2, 3)
+        return name + "".join(some(low, 4, 6, 7).title() for _ in range(rng.randint(1, 2)))
+
     hexes = "0123456789abcdef"
     while len(found) < n:
         name = rng.choice(["password", "passwd", "token", "api_key", "secret", "access_key", "Authorization: Bearer"])
@@ -138,12 +143,17 @@ def example_findings(n: int = 3000, seed: int = 4) -> list[Finding]:
                 f"{name}{sign}|{rng.choice([some(low, 2, 3, 5, 8), 'required', 'None', '********', '<password>', '${PASSWORD}', rng.choice(_WORDS)])}",
                 f"{rng.choice(['title', 'name', 'note'])}: |{words('')}",
                 f"{some(low, 4, 9)} |{some(low, 8, 12, 16)}{some(digits, 1, 2)}",
+                # Short links, calls of functions, times and names with numbers in them.
+                f"see {some(low, 3, 5)}.|{some(low, 2)}/{some(low + up + digits, 6, 8, 11)}",
+                f"{some(low, 4, 7)}{rng.choice([' = ', ' '])}|{camel()}|(",
+                f"{some(low, 4, 9)} |{some(digits, 4)}-{some(digits, 2)}-{some(digits, 2)}T{some(digits, 2)}|:{some(digits, 2)}",
+                f"{some(low, 4, 9)} |{some(up, 2, 4, 5)}-{some(digits, 1, 2)}-{some(low, 4, 7, 9)}",
             ]
         )
         for made, label in ((secret, 1), (harmless, 0)):
-            before, value = made.split("|")
+            before, value, after = f"{made}|".split("|")[:3]
             lead = some(low, 5, 8)
-            text = f"{lead} {before}{value}{'' if not before.endswith(chr(34)) else chr(34)} {some(low, 3, 7)}"
+            text = f"{lead} {before}{value}{after}{'' if not before.endswith(chr(34)) else chr(34)} {some(low, 3, 7)}"
             start = len(lead) + 1 + len(before)
             found.append((text, start, start + len(value), label))
     return found
