@@ -1,4 +1,4 @@
-"""Spreading CPU-heavy per-row work over the cluster."""
+"""Spreading rows over the tasks of the cluster."""
 
 from __future__ import annotations
 
@@ -19,3 +19,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def by_station(df: DataFrame) -> DataFrame:
+    """Bring each station's rows together, in as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Adaptive execution merges tasks by compressed size. Hourly rows of few columns compress so
+    well that it would give one task far more of them than its share of the memory holds.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "wsid")

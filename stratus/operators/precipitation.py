@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import hour_start, is_real_hour, precip_tenths, total_tenths, real_date
+from stratus.operators.partitioning import by_station
 from stratus.operators.series import latest_values, real_hours
 from stratus.schemas import DAY_KEY, MONTH_KEY
 
@@ -51,8 +52,13 @@ def precipitation_totals(readings: DataFrame, grain: str = "year") -> DataFrame:
     total is aggregated directly after deduplication. Periods whose readings all lack
     a value have no row.
     """
+    return totals_of_current(latest_values(readings, ["one_hour_precip"]), grain)
+
+
+def totals_of_current(current: DataFrame, grain: str = "year") -> DataFrame:
+    """``precipitation_totals`` of rows that hold one reading per key already."""
     keys = {"year": ["wsid", "year"], "month": MONTH_KEY}[grain]
-    tenths = latest_values(readings, ["one_hour_precip"]).select(*keys, precip_tenths("one_hour_precip").alias("t"))
+    tenths = current.select(*keys, precip_tenths("one_hour_precip").alias("t"))
     totals = tenths.where(F.col("t").isNotNull()).groupBy(*keys).agg(total_tenths("t").alias("precip_tenths"))
     out = totals.withColumn("precipitation", F.col("precip_tenths") / F.lit(10.0))
     return out if grain == "month" else out.drop("precip_tenths")
@@ -216,7 +222,7 @@ def rain_events(readings: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("wsid").orderBy("_h")
     return (
-        wet.withColumn("_run", F.col("_h") - F.row_number().over(w))
+        by_station(wet).withColumn("_run", F.col("_h") - F.row_number().over(w))
         .groupBy("wsid", "_run")
         .agg(
             F.min("ts").alias("start"),
@@ -248,7 +254,7 @@ def heaviest_by_duration(readings: DataFrame, durations: Sequence[int] = (1, 3,
         "wsid", "year", (F.unix_seconds("ts") / 3600).cast("long").alias("_h"), precip_tenths("one_hour_precip").alias("_t")
     )
     series = Window.partitionBy("wsid").orderBy("_h")
-    totals = hours.select(
+    totals = by_station(hours).select(
         "wsid",
         "year",
         "_h",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.operators.partitioning import by_station
 from stratus.operators.series import latest_values, real_hours
 from stratus.schemas import DAY_KEY, MONTH_KEY
 
@@ -24,8 +25,13 @@ def daily_temperature(readings: DataFrame) -> DataFrame:
 
     Variance divides by the number of readings n, so a single reading gives 0.
     """
+    return daily_of_current(current_temperatures(readings))
+
+
+def daily_of_current(current: DataFrame) -> DataFrame:
+    """``daily_temperature`` of rows that hold one reading per key already."""
     return (
-        current_temperatures(readings)
+        current.where(F.col("temperature").isNotNull())
         .groupBy(*DAY_KEY)
         .agg(
             F.max("temperature").alias("high"),
@@ -39,8 +45,13 @@ def daily_temperature(readings: DataFrame) -> DataFrame:
 
 def monthly_temperature(readings: DataFrame) -> DataFrame:
     """Monthly high and low from the hourly readings themselves (not from daily rollups)."""
+    return monthly_of_current(current_temperatures(readings))
+
+
+def monthly_of_current(current: DataFrame) -> DataFrame:
+    """``monthly_temperature`` of rows that hold one reading per key already."""
     return (
-        current_temperatures(readings)
+        current.where(F.col("temperature").isNotNull())
         .groupBy(*MONTH_KEY)
         .agg(F.max("temperature").alias("high"), F.min("temperature").alias("low"))
     )
@@ -190,7 +201,7 @@ def gap_filled(readings: DataFrame, longest: int = 6) -> DataFrame:
     measured = real_hours(latest_values(readings, ["temperature"])).where(F.col("temperature") >= ABSOLUTE_ZERO)
     series = Window.partitionBy("wsid").orderBy("ts")
     steps = (F.unix_seconds(F.lead("ts").over(series)) - F.unix_seconds("ts")) / 3600
-    rows = measured.select(
+    rows = by_station(measured.select("wsid", "ts", "temperature")).select(
         "wsid", "ts", "temperature", F.lead("temperature").over(series).alias("_next"), steps.cast("int").alias("_steps")
     )
     last = F.when(F.col("_steps") <= longest + 1, F.col("_steps") - 1).otherwise(0)
