@@ -8,6 +8,7 @@ so no reading leaves the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -15,10 +16,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import hour_start, precip_tenths
+from stratus.functions import hour_start, precip_tenths, utc_date
+from stratus.operators.partitioning import by_station
 from stratus.operators.series import latest_values
 from stratus.schemas import READING_KEY
 
@@ -109,30 +111,49 @@ def temperature_series(readings: DataFrame) -> DataFrame:
     return latest.where(F.col("time").isNotNull() & (F.col("temperature") >= ABSOLUTE_ZERO))
 
 
-def forecast_temperature(readings: DataFrame, train_years=(2019, 2020), score_years=(2021,)) -> DataFrame:
-    """Forecast each station's temperature 24 hours after every reading of ``score_years``.
+def _forecast_inputs(readings: DataFrame, years: Sequence[int]) -> tuple[DataFrame, list[str]]:
+    """What a forecast is made from at every hour of ``years``, the ``label`` it aims at, and the names of its inputs.
 
-    A linear regression over the temperature now, its means over the past day, week and month,
-    the mean of this hour of day over the past week, and the season and time of day. It is
-    fitted by least squares to all readings of ``train_years`` that have one 24 hours later.
-    Without any, no change is forecast. Returns ``wsid``, ``time`` and ``forecast`` in °C.
+    Means over the past come from running totals, so that their cost doesn't depend on their length.
     """
-    series = temperature_series(readings).withColumn("t", F.greatest(F.lit(COLDEST), F.least(F.lit(HOTTEST), "temperature")))
-    series = series.withColumn("h", (F.unix_timestamp("time") / 3600).cast("long"))
+    # No input reaches back further than a month.
+    near = readings.where(F.col("year").between(min(years) - 1, max(years)))
+    hour = (F.unix_timestamp("time") / 3600).cast("long")
+    series = by_station(temperature_series(near).select("wsid", hour.alias("h"), "temperature"))
+    series = series.withColumn("t", F.greatest(F.lit(COLDEST), F.least(F.lit(HOTTEST), "temperature")))
     station = Window.partitionBy("wsid").orderBy("h")
     same_hour = Window.partitionBy("wsid", F.col("h") % 24).orderBy("h").rangeBetween(-6 * 24, 0)
     year_angle, day_angle = F.col("h") * (2 * math.pi / (365.25 * 24)), F.col("h") * (2 * math.pi / 24)
     waves = [wave(n * angle) for angle in (year_angle, day_angle) for n in (1, 2) for wave in (F.sin, F.cos)]
-    past = [F.avg("t").over(station.rangeBetween(1 - hours, 0)) for hours in (24, 7 * 24, 30 * 24)]
+
+    def until(hours_ago: int) -> tuple[Column, Column]:
+        frame = station.rangeBetween(Window.unboundedPreceding, -hours_ago)
+        return F.coalesce(F.sum("t").over(frame), F.lit(0.0)), F.count("t").over(frame)
+
+    total, count = until(0)
+    past = [(total - before) / (count - n) for before, n in map(until, (24, 7 * 24, 30 * 24))]
     inputs = [F.col("t"), *past, F.avg("t").over(same_hour), *waves]
     names = [f"x{i}" for i in range(len(inputs))]
     data = series.select(
-        "wsid", "year", "time", "temperature",
+        "wsid",
+        F.timestamp_seconds(F.col("h") * 3600).alias("time"),
+        "temperature",
         F.max("t").over(station.rangeBetween(24, 24)).alias("label"),
         *[value.alias(name) for value, name in zip(inputs, names)],
     )
-    wanted = data.where(F.col("year").isin(*score_years))
-    known = data.where(F.col("year").isin(*train_years) & F.col("label").isNotNull())
+    return data.where(F.year(utc_date("time")).isin(*years)), names
+
+
+def forecast_temperature(readings: DataFrame, train_years=(2019, 2020), score_years=(2021,)) -> DataFrame:
+    """Forecast each station's temperature 24 hours after every reading of ``score_years``.
+
+    A linear regression over the temperature now, its means over the past day, week and month,
+    the mean of this hour of day over the past week, and the season and time of day. It is
+    fitted by least squares to all readings of ``train_years`` that have one 24 hours later.
+    Without any, no change is forecast. Returns ``wsid``, ``time`` and ``forecast`` in °C.
+    """
+    wanted, names = _forecast_inputs(readings, score_years)
+    known = _forecast_inputs(readings, train_years)[0].where(F.col("label").isNotNull())
     # A label from a later year is not among what may be learned from.
     known = known.where(F.year(F.col("time") + F.expr("interval 24 hours")).isin(*train_years)).persist()
     if known.isEmpty():
