@@ -23,6 +23,7 @@ from stratus.functions import hour_start, precip_tenths, utc_date
 from stratus.operators.partitioning import by_station
 from stratus.operators.series import latest_values
 from stratus.schemas import READING_KEY
+from stratus.session import scratch_path
 
 WEATHER_FEATURES = ["temperature", "dewpoint", "pressure", "wind_direction", "wind_speed", "sky_condition"]
 # Stored value meaning "not measured".
@@ -191,7 +192,10 @@ def climate_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     for m in range(1, 13):
         feats.append(F.coalesce(F.col(f"{m}_t"), F.col("temp_all")).alias(f"t{m}"))
         feats.append(F.coalesce(F.col(f"{m}_p"), F.col("precip_all")).alias(f"p{m}"))
-    prof = prof.select("wsid", "temp_all", "precip_all", *feats)
+    # Every step of the clustering goes through the profiles: a few numbers per station, worked out once.
+    spark, profiles = readings.sparkSession, scratch_path(readings.sparkSession, "station-profiles")
+    prof.select("wsid", "temp_all", "precip_all", *feats).write.parquet(profiles)
+    prof = spark.read.parquet(profiles)
     names = [f"t{m}" for m in range(1, 13)] + [f"p{m}" for m in range(1, 13)]
     pipeline = Pipeline(
         stages=[
