@@ -18,16 +18,15 @@ from stratus.schemas import DAY_KEY, MONTH_KEY, READING_COLUMNS, READING_KEY, YE
 from stratus.session import scratch_path
 from stratus.sources import feed
 from stratus.sources.releases import Release
-from stratus.sources.tables import hourly_as_deliveries
 
 MONTHS, YEARS = ["year", "month"], ["year"]
 VALUES = ["high", "low", "mean", "variance", "stdev", "precipitation"]
 
-# Grain, stored table, its key and partitions, and how it follows from the readings.
+# Grain, stored table, its key and partitions, and how it follows from the stored readings, one per key.
 GRAINS = (
-    ("daily", "daily_temp_rollups", DAY_KEY, MONTHS, temp.daily_temperature),
-    ("monthly", "monthly_temp_rollups", MONTH_KEY, YEARS, temp.monthly_temperature),
-    ("annual", "annual_precip_rollups", YEAR_KEY, YEARS, precip.precipitation_totals),
+    ("daily", "daily_temp_rollups", DAY_KEY, MONTHS, temp.daily_of_current),
+    ("monthly", "monthly_temp_rollups", MONTH_KEY, YEARS, temp.monthly_of_current),
+    ("annual", "annual_precip_rollups", YEAR_KEY, YEARS, precip.totals_of_current),
 )
 
 
@@ -35,9 +34,9 @@ def first_release(spark: SparkSession, folder: str, root: str) -> None:
     """Take the hourly and rollup tables of a folder over into a new set of tables under ``root``."""
     release = Release(spark, root)
     readings = table(spark, folder, "hourly_readings").select(*READING_COLUMNS, stored_arrival().alias("arrival"))
-    release.upsert("hourly_readings", readings, READING_KEY, ["arrival"], MONTHS)
+    release.upsert("hourly_readings", readings, READING_KEY, ["arrival"], MONTHS, in_files=True)
     for _, name, key, parts, _ in GRAINS:
-        release.upsert(name, table(spark, folder, name), key, partition_by=parts)
+        release.upsert(name, table(spark, folder, name), key, partition_by=parts, in_files=True)
     release.commit()
 
 
@@ -59,9 +58,9 @@ def run_nightly(spark: SparkSession, root: str, messages: DataFrame) -> DataFram
     rejected = decoded.where("reason is not null").select(
         "topic", "partition", "offset", "timestamp", "value", "reason", utc_date("timestamp").alias("arrival_date")
     )
-    release.upsert("feed_rejects", rejected, ["topic", "partition", "offset"], partition_by=["arrival_date"])
+    release.upsert("feed_rejects", rejected, ["topic", "partition", "offset"], partition_by=["arrival_date"], in_files=True)
     good = decoded.where("reason is null").select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
-    release.upsert("hourly_readings", good, READING_KEY, ["arrival"], MONTHS)
+    release.upsert("hourly_readings", good, READING_KEY, ["arrival"], MONTHS, in_files=True)
 
     readings = release.read("hourly_readings")
     done = []
@@ -70,7 +69,7 @@ def run_nightly(spark: SparkSession, root: str, messages: DataFrame) -> DataFram
         touched = good.select(*key).where(closed).distinct()
         if readings is None:
             continue
-        fresh = rollup(hourly_as_deliveries(restrict(readings.where(closed), touched, key)))
+        fresh = rollup(restrict(readings.where(closed), touched, key))
         fresh.write.parquet(f"{scratch}/{grain}")
         fresh = spark.read.parquet(f"{scratch}/{grain}")
         stored = release.read(name)
@@ -82,7 +81,7 @@ def run_nightly(spark: SparkSession, root: str, messages: DataFrame) -> DataFram
             *[(F.col(c) if c in fresh.columns else F.lit(None).cast("double")).alias(c) for c in VALUES],
         )
         rows.write.mode("append").parquet(f"{scratch}/report")
-        release.upsert(name, fresh, key, partition_by=parts)
+        release.upsert(name, fresh, key, partition_by=parts, in_files=True)
     release.commit()
     release.name_tables("nightly_")
     return spark.read.parquet(f"{scratch}/report")

@@ -16,9 +16,8 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators.series import latest_per_key
 from stratus.session import newest_text, write_text
-from stratus.sources.tables import touched_filter
+from stratus.sources.tables import latest_in_files, touched_filter
 
 
 class Release:
@@ -41,29 +40,36 @@ class Release:
         return rows.drop("release")
 
     def upsert(
-        self, name: str, new_rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        new_rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        in_files: bool = False,
     ) -> None:
         """Merge rows into a table by key: the greatest ``order`` wins, without one the new row.
 
         Only touched partitions are written, to new folders. Rows never move from one
         partition to another, so ``partition_by`` must follow from the keys or be empty.
+        The new rows are read more than once: from a copy on disk, unless they are ``in_files`` already.
         """
-        new_rows = new_rows.persist(StorageLevel.DISK_ONLY)
+        new_rows = new_rows if in_files else new_rows.persist(StorageLevel.DISK_ONLY)
         stored, merged = self.read(name), new_rows.selectExpr("*", "1 as _new")
         if stored is not None:
             touched = touched_filter(new_rows, partition_by)
             stored = stored if touched is None else stored.where(touched)
             merged = stored.select(*new_rows.columns).selectExpr("*", "0 as _new").unionByName(merged)
-        latest = latest_per_key(merged, keys, list(order) or ["_new"]).drop("_new")
         path = f"{self.root}/{name}/{self._folder}-{uuid.uuid4().hex[:8]}"
-        out = latest.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *keys).write
+        out = latest_in_files(merged, keys, list(order) or ["_new"], partition_by).drop("_new").write
         (out.partitionBy(*partition_by) if partition_by else out).parquet(path)
-        new_rows.unpersist()
+        if not in_files:
+            new_rows.unpersist()
         # The folders of the files, below that of the table; partition values are the rest of the path.
-        files = self.spark.read.schema(latest.schema).parquet(path).inputFiles()
+        files = self.spark.read.schema(new_rows.schema).parquet(path).inputFiles()
         below = {file.rpartition("/")[0].partition(f"/{name}/release=")[2] for file in files}
         table = self.tables.setdefault(name, {"schema": "", "folders": {}})
-        fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in latest.schema]
+        fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in new_rows.schema]
         table["schema"] = ", ".join([*fields, "release string"])
         table["folders"] |= {folder.partition("/")[2]: f"release={folder}" for folder in below}
         if not table["folders"]:

@@ -161,6 +161,31 @@ def touched_filter(new_rows: DataFrame, partition_by: Sequence[str]) -> Column |
     return F.coalesce(target.isin(literals), F.lit(False))
 
 
+# About this many rows of a table partition are sorted and written as one file.
+FILE_ROWS = 500_000
+
+
+def latest_in_files(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """The greatest row in ``order`` of every key, dealt out and sorted as the files of a partitioned table.
+
+    If the partition columns are part of the key, rows move once: a table partition, or an
+    even share of a large one, comes to one task, which reduces it and can write it as one file.
+    """
+    if partition_by and set(partition_by) <= set(keys):
+        largest = rows.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
+        share = F.pmod(F.xxhash64(*keys), F.lit(largest // FILE_ROWS + 1))
+        place = [*partition_by, "_share"]
+        dealt = rows.withColumn("_share", share).repartition(*place)
+        # Finding the latest rows also sorts them by partition and key.
+        latest = latest_per_key(dealt, [*place, *[key for key in keys if key not in partition_by]], order).drop("_share")
+        return latest.sortWithinPartitions(*partition_by, *sort_by) if sort_by else latest
+    # Adaptive execution writes a small table partition as one file and splits a large one.
+    latest = latest_per_key(rows, keys, order).hint("rebalance", *partition_by)
+    return latest.sortWithinPartitions(*partition_by, *(sort_by or keys))
+
+
 def _markers(path: str) -> str:
     return f"{path.rstrip('/')}__writes"
 
@@ -201,6 +226,7 @@ def upsert(
     order: Sequence[str] | None = None,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    in_files: bool = False,
 ) -> None:
     """Keyed write: a new row replaces the stored row of its key.
 
@@ -215,35 +241,25 @@ def upsert(
     the marker and completes the overwrite from the staged copy. One writer per table.
 
     A table with a catalog name must be written with the partition columns it was made with.
+    The new rows are read more than once: from a copy on disk, unless they are ``in_files`` already.
     """
     for name, made_with in read_texts(spark, _names(path)).items():
         if json.loads(made_with) != list(partition_by):
             raise ValueError(f"{name} is partitioned by {made_with}, not {list(partition_by)}")
     finish_interrupted_writes(spark, path)
-    # The new rows are read twice: for the partitions they touch, and to be merged.
-    held = new_rows.storageLevel.useMemory or new_rows.storageLevel.useDisk
+    held = in_files or new_rows.storageLevel.useMemory or new_rows.storageLevel.useDisk
     new_rows = new_rows if held else new_rows.persist(StorageLevel.DISK_ONLY)
     columns = new_rows.columns
-    ranked_new = new_rows.withColumn("_new", F.lit(1))
+    merged = new_rows.withColumn("_new", F.lit(1))
     if exists(spark, path):
         stored = spark.read.parquet(path)
         touched = touched_filter(new_rows, partition_by)
         if touched is not None:
             stored = stored.where(touched)
-        merged = stored.select(*columns).withColumn("_new", F.lit(0)).unionByName(ranked_new)
-    else:
-        merged = ranked_new
-    rank = list(order) if order else ["_new"]
-    latest = latest_per_key(merged, keys, rank).drop("_new")
+        merged = stored.select(*columns).withColumn("_new", F.lit(0)).unionByName(merged)
     staged = scratch_path(spark, "upsert")
-    # Rebalance on the partition columns: adaptive execution writes a small table
-    # partition as one file and splits a large one into advisory-size files.
-    out = latest.hint("rebalance", *partition_by) if partition_by else latest.hint("rebalance")
-    out = out.sortWithinPartitions(*partition_by, *(sort_by or keys))
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
+    out = latest_in_files(merged, keys, list(order) if order else ["_new"], partition_by, sort_by).drop("_new").write
+    (out.partitionBy(*partition_by) if partition_by else out).parquet(staged)
     marker = f"{_markers(path)}/{uuid.uuid4().hex}"
     write_text(spark, marker, json.dumps({"staged": staged, "partition_by": list(partition_by), "columns": columns}))
     _replace(spark, path, staged, partition_by, columns)
