@@ -117,7 +117,8 @@ def refresh_statistics(spark: SparkSession, root: str, messages: DataFrame) -> D
     feed.admitted(messages).write.parquet(staged)
     good = spark.read.parquet(staged)
     release = Release(spark, root)
-    release.upsert("hourly_readings", good.select(*READING_COLUMNS, feed.feed_arrival().alias("arrival")), READING_KEY, ["arrival"], MONTHS)
+    readings = good.select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
+    release.upsert("hourly_readings", readings, READING_KEY, ["arrival"], MONTHS, in_files=True)
     touched, stored = good, release.read("hourly_readings")
     if stored is not None:
         touched = restrict(stored.where(tables.touched_filter(good, MONTHS)), good, DAY_KEY)
@@ -143,7 +144,7 @@ def refresh_temperature_statistics(spark: SparkSession, folder: str) -> DataFram
     root = scratch_path(spark, "temperature-statistics")
     release = Release(spark, root)
     readings = table(spark, folder, "hourly_readings").select(*READING_COLUMNS, stored_arrival().alias("arrival"))
-    release.upsert("hourly_readings", readings, READING_KEY, ["arrival"], MONTHS)
+    release.upsert("hourly_readings", readings, READING_KEY, ["arrival"], MONTHS, in_files=True)
     if (stored := release.read("hourly_readings")) is not None:
         release.upsert("daily_statistics", daily_statistics(stored), DAY_KEY, partition_by=MONTHS)
     release.commit()
