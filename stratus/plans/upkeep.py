@@ -12,7 +12,7 @@ from stratus.operators.rollups import restrict
 from stratus.operators.statistics import combined, daily_statistics, with_variance
 from stratus.operators.versions import VALUES, replaced_versions, with_versions
 from stratus.plans.catalog import table
-from stratus.plans.ingest import UPSERT_FEED_INTO_READINGS_SQL, merged_readings, stored_arrival
+from stratus.plans.ingest import UPSERT_FEED_INTO_READINGS_SQL, stored_arrival
 from stratus.schemas import DAY_KEY, MONTH_KEY, READING_COLUMNS, READING_KEY, YEAR_KEY
 from stratus.session import scratch_path
 from stratus.sources import feed, tables
@@ -38,22 +38,23 @@ def merge_repaired(
     repair(messages).write.parquet(staged)
     repaired = spark.read.parquet(staged)
     good = repaired.where("reason is null")
-    tables.upsert(
-        spark, good.select(*READING_COLUMNS, feed.feed_arrival().alias("arrival")), table_path, READING_KEY, ["arrival"], partition_by
-    )
+    readings = good.select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
+    tables.upsert(spark, readings, table_path, READING_KEY, ["arrival"], partition_by, in_files=True)
     place = ["topic", "partition", "offset"]
     bad = repaired.where("reason is not null").select(
         *place, "timestamp", F.col("sent").alias("value"), F.col("fault").alias("reason"), utc_date("timestamp").alias("arrival_date")
     )
-    tables.upsert(spark, bad, quarantine_path, place, partition_by=["arrival_date"])
+    tables.upsert(spark, bad, quarantine_path, place, partition_by=["arrival_date"], in_files=True)
     return good.select(*place, "timestamp", *READING_COLUMNS)
 
 
 def repair_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Recover a folder's rejected messages into its hourly table, which already has the admitted ones."""
     root, messages = scratch_path(spark, "repaired-readings"), table(spark, folder, "feed_messages")
-    stored = merged_readings(table(spark, folder, "hourly_readings"), messages)
-    tables.upsert(spark, stored, f"{root}/hourly", READING_KEY, ["arrival"], MONTHS)
+    feed.admitted(messages).write.parquet(f"{root}/admitted")
+    live = spark.read.parquet(f"{root}/admitted").select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
+    stored = table(spark, folder, "hourly_readings").select(*READING_COLUMNS, stored_arrival().alias("arrival"))
+    tables.upsert(spark, stored.unionByName(live), f"{root}/hourly", READING_KEY, ["arrival"], MONTHS, in_files=True)
     return merge_repaired(spark, messages, f"{root}/hourly", f"{root}/rejects")
 
 
