@@ -76,7 +76,7 @@ def compact(spark: SparkSession, deliveries: DataFrame, name: str, root: str, bu
     staged = f"{scratch_path(spark, 'compact')}/versions"
     with_versions(deliveries).write.parquet(staged)
     versions = spark.read.parquet(staged)
-    tables.upsert(spark, replaced_versions(versions), f"{root}/history", ["seq"])
+    tables.upsert(spark, replaced_versions(versions), f"{root}/history", ["seq"], in_files=True)
     # Bucketed files are sorted upwards only, so the hour counts backwards.
     hours_down = F.expr("-(((year * 100L + month) * 100 + day) * 100 + hour)")
     latest = versions.where("latest").select(*READING_COLUMNS, "seq", "since", hours_down.alias("newest_first"))
