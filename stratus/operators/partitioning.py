@@ -21,10 +21,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def by_station(df: DataFrame) -> DataFrame:
-    """Bring each station's rows together, in as many tasks as ``spark.sql.shuffle.partitions`` says.
+def together(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, in as many tasks as ``spark.sql.shuffle.partitions`` says.
 
     Adaptive execution merges tasks by compressed size. Hourly rows of few columns compress so
     well that it would give one task far more of them than its share of the memory holds.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "wsid")
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def by_station(df: DataFrame) -> DataFrame:
+    """Bring each station's rows together."""
+    return together(df, "wsid")

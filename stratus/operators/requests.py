@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratus.functions import utc_date
 from stratus.operators import precipitation as precip
 from stratus.operators import temperature as temp
-from stratus.operators.rollups import TEMPERATURE_FIELDS, restrict, served, unstored
+from stratus.operators.rollups import TEMPERATURE_FIELDS, deliveries_of, served, unstored
 from stratus.operators.series import current_readings
 from stratus.operators.stations import station_details
 from stratus.schemas import DAY_KEY, MONTH_KEY, READING_COLUMNS, YEAR_KEY
@@ -39,13 +39,13 @@ def answer_temperature(
     months = _of_kind(requests, "monthly_temperature", MONTH_KEY)
     d_served = served(
         daily_stored.join(days.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi"),
-        temp.daily_temperature(unstored(restrict(readings, days, DAY_KEY), daily_stored, DAY_KEY)),
+        temp.daily_temperature(deliveries_of(unstored(days, daily_stored, DAY_KEY), readings, DAY_KEY)),
         DAY_KEY,
         TEMPERATURE_FIELDS,
     )
     m_served = served(
         monthly_stored.join(months.select(*MONTH_KEY).distinct(), MONTH_KEY, "left_semi"),
-        temp.monthly_temperature(unstored(restrict(readings, months, MONTH_KEY), monthly_stored, MONTH_KEY)),
+        temp.monthly_temperature(deliveries_of(unstored(months, monthly_stored, MONTH_KEY), readings, MONTH_KEY)),
         MONTH_KEY,
         ["high", "low"],
     )
@@ -63,7 +63,7 @@ def answer_precipitation(requests: DataFrame, readings: DataFrame, annual_stored
     top_r = _of_kind(requests, "top_k_precipitation", YEAR_KEY + ["k"])
     a_served = served(
         annual_stored.join(annual_r.select(*YEAR_KEY).distinct(), YEAR_KEY, "left_semi"),
-        precip.precipitation_totals(unstored(restrict(readings, annual_r, YEAR_KEY), annual_stored, YEAR_KEY), "year"),
+        precip.precipitation_totals(deliveries_of(unstored(annual_r, annual_stored, YEAR_KEY), readings, YEAR_KEY), "year"),
         YEAR_KEY,
         ["precipitation"],
     )
@@ -71,7 +71,7 @@ def answer_precipitation(requests: DataFrame, readings: DataFrame, annual_stored
         "request_id", "kind", "found", "precipitation", F.lit(None).cast("array<double>").alias("top")
     )
     valid_k = F.col("k").isNotNull() & (F.col("k") >= 0)
-    totals = precip.sorted_daily_totals(precip.daily_precipitation(restrict(readings, top_r.where(valid_k), YEAR_KEY)))
+    totals = precip.sorted_daily_totals(precip.daily_precipitation(deliveries_of(top_r.where(valid_k), readings, YEAR_KEY)))
     t = _answer(top_r, totals, YEAR_KEY, ["top"])
     t = t.select(
         "request_id",
@@ -102,7 +102,7 @@ def answer_current(requests: DataFrame, readings: DataFrame) -> DataFrame:
         F.month(received).alias("month"),
         F.dayofmonth(received).alias("day"),
     )
-    cur = current_readings(restrict(readings, reqs, DAY_KEY))
+    cur = current_readings(deliveries_of(reqs, readings, DAY_KEY))
     w = Window.partitionBy(*DAY_KEY).orderBy(F.col("hour").desc())
     latest = cur.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
     values = [c for c in READING_COLUMNS if c not in ("wsid", "year", "month", "day")]

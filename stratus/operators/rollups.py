@@ -18,6 +18,8 @@ from stratus.functions import precip_tenths, total_tenths, utc_date
 from stratus.operators import precipitation as precip
 from stratus.operators import temperature as temp
 from stratus.operators.calendar import month_is_closed, year_is_closed
+from stratus.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
+from stratus.operators.partitioning import together
 from stratus.operators.series import latest_values
 from stratus.schemas import DAY_KEY, MONTH_KEY, YEAR_KEY
 
@@ -32,15 +34,33 @@ def restrict(readings: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     that are asked for; hash partitioning on the period key also serves the later
     per-key window and aggregation, so it costs no extra shuffle.
     """
+    return readings.join(distinct_periods(keys, on), list(on), "left_semi")
+
+
+def distinct_periods(keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each period named in ``keys`` once, without those that lack a part."""
     complete = F.lit(True)
     for c in on:
         complete = complete & F.col(c).isNotNull()
-    wanted = keys.select(*on).where(complete).distinct()
-    return readings.join(wanted, list(on), "left_semi")
+    return keys.select(*on).where(complete).distinct()
+
+
+def deliveries_of(
+    keys: DataFrame, readings: DataFrame, on: Sequence[str], max_broadcast: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``restrict`` for readings that still hold redeliveries, with the rows of each period together.
+
+    Few periods are picked out before the readings move, many afterwards. Either way the
+    readings move once, and finding the current ones needs no further move. Afterwards it takes
+    an inner join: Spark would put a semi-join before the move, and merge its tasks.
+    """
+    if has_at_most(keys.select(*on).distinct(), max_broadcast):
+        return together(restrict(readings, F.broadcast(keys), on), *on)
+    return together(readings, *on).join(distinct_periods(keys, on), list(on))
 
 
 def unstored(readings: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Readings of the periods that have no stored rollup, so that only those are computed."""
+    """Readings, or requests, of the periods that have no stored rollup, so that only those are computed."""
     return readings.join(stored.select(*keys), list(keys), "left_anti")
 
 
@@ -225,7 +245,7 @@ def requested_rollups(
         for name, df in (("daily", daily), ("monthly", monthly), ("annual", annual))
     ]
     known = reduce(DataFrame.unionByName, stored).distinct().withColumn("was_stored", F.lit(True))
-    computed = every_grain(restrict(readings, asked.where("complete"), YEAR_KEY))
+    computed = every_grain(deliveries_of(asked.where("complete"), readings, YEAR_KEY))
     computed = computed.where(F.when(F.col("grain") == "annual", F.col("precipitation").isNotNull()).otherwise(F.col("high").isNotNull()))
     # One row per requested key: its first request that may store it.
     first = asked.where("complete").groupBy(*keys).agg(F.min(F.when(F.col("over"), F.col("turn"))).alias("first"))

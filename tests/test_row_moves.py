@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import learning, precipitation
+from stratus.operators.rollups import deliveries_of
+from stratus.operators.temperature import current_temperatures
 from stratus.operators.versions import replaced_versions, with_versions
 from stratus.plans.catalog import readings
-from stratus.schemas import READING_KEY
+from stratus.plans.requests import answer_current_requests, answer_precipitation_requests, answer_temperature_requests
+from stratus.schemas import DAY_KEY, READING_KEY
 from stratus.sources import tables
 
 
@@ -51,3 +57,29 @@ def test_running_totals_give_the_means_of_the_past(spark):
         for name, span in zip(names[1:4], (24, 168, 720)):
             past = [other["temperature"] for hour, other in found if at - span < hour <= at]
             assert abs(row[name] - sum(past) / len(past)) < 1e-9
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are between large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1_000_000])
+def test_readings_of_requested_periods_move_once_and_are_not_merged_into_few_tasks(spark, sf0001, max_broadcast, no_broadcast):
+    rows, asked = readings(spark, sf0001), readings(spark, sf0001).where("day = 3")
+    current = current_temperatures(deliveries_of(asked, rows, DAY_KEY, max_broadcast))
+    assert _plan(current).count("REPARTITION_BY_NUM") == 1
+    assert not re.search(r"Exchange hashpartitioning\([^)]*hour", _plan(current))
+    wanted = current_temperatures(rows.where("day = 3"))
+    assert current.exceptAll(wanted).isEmpty() and wanted.exceptAll(current).isEmpty()
+
+
+def test_requests_share_readings_out_evenly(spark, sf0001):
+    for job in (answer_temperature_requests, answer_precipitation_requests):
+        plan = _plan(job(spark, sf0001))
+        assert plan.count("REPARTITION_BY_NUM") == 2 and not re.search(r"Exchange hashpartitioning\([^)]*hour", plan)
+    assert _plan(answer_current_requests(spark, sf0001)).count("REPARTITION_BY_NUM") == 1
