repair_rejected_messages: hold fewer rows while tables are written

Symptom: Writing the hourly table sorts every row that a task reads, which spills once tables are large.
Evidence: Merged rows are staged and then copied into the table. A partitioned write sorts all rows of a task, and a scan split of 128 MB holds millions of well-compressed hourly rows. New tables were copied too, though they replace nothing.
Fix: The first rows of a table are written in place, without a staged copy. Later merges are copied in splits of 16 MB.
Effect: at 1 GB of input CPU 1990 -> 1806 s, shuffle 5.62 -> 5.62 GB, spill 1.32 -> 0.00 GB, read 4.05 -> 3.14 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 9144 -> 9501 s, shuffle 34.74 -> 34.74 GB, spill 13.36 -> 0.58 GB, read 25.25 -> 19.50 GB, longest task 83 -> 118 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1904 -> 1894 s, shuffle 5.21 -> 5.21 GB, spill 0.19 -> 0.00 GB, read 3.65 -> 2.87 GB, longest task 40 -> 51 s, peak JVM execution memory of a task 906 -> 302 MB.

@@ -190,16 +190,35 @@ def _markers(path: str) -> str:
     return f"{path.rstrip('/')}__writes"
 
 
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write rows over the partitions they belong to (all of an unpartitioned table)."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+# A task copies about this much of a staged table at a time.
+COPY_BYTES = "16m"
+
+
+def _in_small_splits(spark: SparkSession, staged: str) -> DataFrame:
+    """Read staged rows for copying, in splits of ``COPY_BYTES``.
+
+    A partitioned write sorts all rows of a task. Hourly rows compress so well that a split of
+    the usual size has millions of them. The setting is made in a session of its own, as other
+    jobs may be using the given one.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", COPY_BYTES)
+    return session.read.parquet(staged)
+
+
 def _replace(spark: SparkSession, path: str, staged: str, partition_by: Sequence[str], columns: Sequence[str]) -> None:
     """Write the staged rows over the partitions they belong to (all of an unpartitioned table)."""
     if partition_by and not exists(spark, staged):
         # Without rows a partitioned write leaves no file, and there is no partition to replace.
         return
-    final = spark.read.parquet(staged).select(*columns)
-    writer = final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    final = _in_small_splits(spark, staged).select(*columns)
+    _write(final, path, partition_by)
     _register(spark, path, final, partition_by)
 
 
@@ -239,9 +258,12 @@ def upsert(
     The overwrite is announced in a marker beside the table. If the job dies while it
     replaces the table's files, the next upsert (or ``finish_interrupted_writes``) finds
     the marker and completes the overwrite from the staged copy. One writer per table.
+    The first rows of a table replace nothing and are written in place, without a staged
+    copy; if that is interrupted, the same upsert has to be run again.
 
     A table with a catalog name must be written with the partition columns it was made with.
-    The new rows are read more than once: from a copy on disk, unless they are ``in_files`` already.
+    The new rows are read more than once: from a copy on disk, unless they are ``in_files`` already
+    or selected from persisted rows, which counts as the same.
     """
     for name, made_with in read_texts(spark, _names(path)).items():
         if json.loads(made_with) != list(partition_by):
@@ -249,7 +271,7 @@ def upsert(
     finish_interrupted_writes(spark, path)
     held = in_files or new_rows.storageLevel.useMemory or new_rows.storageLevel.useDisk
     new_rows = new_rows if held else new_rows.persist(StorageLevel.DISK_ONLY)
-    columns = new_rows.columns
+    columns, order = new_rows.columns, list(order) if order else ["_new"]
     merged = new_rows.withColumn("_new", F.lit(1))
     if exists(spark, path):
         stored = spark.read.parquet(path)
@@ -257,14 +279,17 @@ def upsert(
         if touched is not None:
             stored = stored.where(touched)
         merged = stored.select(*columns).withColumn("_new", F.lit(0)).unionByName(merged)
-    staged = scratch_path(spark, "upsert")
-    out = latest_in_files(merged, keys, list(order) if order else ["_new"], partition_by, sort_by).drop("_new").write
-    (out.partitionBy(*partition_by) if partition_by else out).parquet(staged)
-    marker = f"{_markers(path)}/{uuid.uuid4().hex}"
-    write_text(spark, marker, json.dumps({"staged": staged, "partition_by": list(partition_by), "columns": columns}))
-    _replace(spark, path, staged, partition_by, columns)
-    remove_own_folder(spark, marker)
-    remove_own_folder(spark, staged)
+        staged = scratch_path(spark, "upsert")
+        _write(latest_in_files(merged, keys, order, partition_by, sort_by).drop("_new"), staged, partition_by)
+        marker = f"{_markers(path)}/{uuid.uuid4().hex}"
+        write_text(spark, marker, json.dumps({"staged": staged, "partition_by": list(partition_by), "columns": columns}))
+        _replace(spark, path, staged, partition_by, columns)
+        remove_own_folder(spark, marker)
+        remove_own_folder(spark, staged)
+    else:
+        _write(latest_in_files(merged, keys, order, partition_by, sort_by).drop("_new"), path, partition_by)
+        if exists(spark, path):
+            _register(spark, path, spark.read.parquet(path), partition_by)
     if not held:
         new_rows.unpersist()
 

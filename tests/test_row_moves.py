@@ -83,3 +83,28 @@ def test_requests_share_readings_out_evenly(spark, sf0001):
         plan = _plan(job(spark, sf0001))
         assert plan.count("REPARTITION_BY_NUM") == 2 and not re.search(r"Exchange hashpartitioning\([^)]*hour", plan)
     assert _plan(answer_current_requests(spark, sf0001)).count("REPARTITION_BY_NUM") == 1
+
+
+@pytest.mark.parametrize("partition_by", [(), ("year",)])
+def test_first_rows_of_a_table_are_written_once(spark, scratch, monkeypatch, partition_by):
+    copies = []
+    monkeypatch.setattr(tables, "_replace", lambda *args: copies.append(args))
+    # Made-up rows with a key that comes twice, a row that comes twice, and nulls in every column.
+    rows = [("a", 2020, 1), ("a", 2020, 3), ("a", 2020, 2), ("b", None, 1), ("b", None, 1), (None, 2021, None), ("", 2021, 5)]
+    made_up = spark.createDataFrame(rows, "wsid string, year int, v int")
+    tables.upsert(spark, made_up.where("false"), f"{scratch}/table", ["wsid", "year"], ["v"], partition_by)
+    assert partition_by == () or not tables.exists(spark, f"{scratch}/table")
+    tables.upsert(spark, made_up, f"{scratch}/other", ["wsid", "year"], ["v"], partition_by)
+    found = spark.read.parquet(f"{scratch}/other").select("wsid", "year", "v").collect()
+    assert not copies and set(map(tuple, found)) == {("a", 2020, 3), ("b", None, 1), (None, 2021, None), ("", 2021, 5)}
+    assert len(found) == 4
+
+
+def test_merged_rows_are_copied_by_tasks_of_a_set_size(spark, scratch, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    monkeypatch.setattr(tables, "COPY_BYTES", "1k")
+    spark.range(1000).repartition(12).write.parquet(f"{scratch}/staged")
+    before = spark.conf.get(setting)
+    copied = tables._in_small_splits(spark, f"{scratch}/staged")
+    assert copied.rdd.getNumPartitions() == 12 and copied.count() == 1000
+    assert spark.conf.get(setting) == before
