@@ -9,11 +9,13 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from stratus.operators.partitioning import together
 from stratus.plans.catalog import REAL_HOUR_SQL, TENTHS_SQL, table
 from stratus.plans.ingest import ARCHIVE_ACCEPTED_SQL, DECODE_FEED_MESSAGES_SQL, FEED_ADMISSION_SQL
 from stratus.schemas import (
@@ -198,21 +200,28 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_archive(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """The accepted archive lines of a folder, parsed once; rejected ones go to a table with their reason."""
-    archive.parse_lines(archive.data_lines(table(spark, folder, "archive_lines"))).write.parquet(f"{root}/parsed")
-    parsed = spark.read.parquet(f"{root}/parsed")
-    rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    tables.write_rejects(rejects, f"{root}/archive_rejects", ["file_name"])
-    return parsed.where(F.col("reason").isNull())
+    """The archive lines of a folder, parsed once and persisted; rejected ones go to a table with their reason.
+
+    Only rejected lines keep their text.
+    """
+    parsed = archive.parse_lines(archive.data_lines(table(spark, folder, "archive_lines")))
+    rejected = F.col("reason").isNotNull()
+    parsed = parsed.withColumn("line", F.when(rejected, F.col("line"))).persist(StorageLevel.DISK_ONLY)
+    rejects = parsed.where(rejected).select("file_name", "line_no", "line", "reason")
+    # Every task has rejects of many archive files. Brought together, those of one are written as one.
+    tables.write_rejects(together(rejects, "file_name"), f"{root}/archive_rejects", ["file_name"])
+    return parsed
 
 
 def backfill_archive_and_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table built end to end: the archive first, then the feed streamed on top."""
     root = scratch_path(spark, "backfill")
-    accepted = _parsed_archive(spark, folder, root).select(
+    parsed = _parsed_archive(spark, folder, root)
+    accepted = parsed.where(F.col("reason").isNull()).select(
         *READING_COLUMNS, archive.archive_arrival(F.col("file_name"), F.col("line_no")).alias("arrival")
     )
-    tables.upsert(spark, accepted, f"{root}/hourly", READING_KEY, ["arrival"], ["year", "month"])
+    tables.upsert(spark, accepted, f"{root}/hourly", READING_KEY, ["arrival"], ["year", "month"], in_files=True)
+    parsed.unpersist()
     q = feed_jobs.ingest_stream(
         feed_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint", f"{root}/feed_rejects", AVAILABLE_NOW, MONTHS
     )
@@ -244,9 +253,11 @@ def archive_through_feed(spark: SparkSession, folder: str) -> DataFrame:
     into the hourly table and the daily precipitation totals.
     """
     root = scratch_path(spark, "archive-feed")
-    accepted = _parsed_archive(spark, folder, root)
+    parsed = _parsed_archive(spark, folder, root)
+    accepted = parsed.where(F.col("reason").isNull())
     messages = accepted.select(F.col("wsid").alias("key"), sinks.reading_message().alias("value"))
     sinks.send_each(messages, sinks.FileTopic(f"{root}/topic", "archive-readings"), f"{root}/failed_sends")
+    parsed.unpersist()
     if tables.exists(spark, f"{root}/topic"):
         q = feed_jobs.ingest_with_totals_stream(
             feed.read_feed_stream(spark, "parquet", path=f"{root}/topic"),

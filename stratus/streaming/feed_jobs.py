@@ -112,12 +112,13 @@ def start_batches(
 
 
 def _quarantine(spark: SparkSession, decoded: DataFrame, rejects_path: str | None) -> None:
+    """Store the rejected ones of a micro-batch's persisted messages."""
     if not rejects_path:
         return
     bad = decoded.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "value", "reason", utc_date("timestamp").alias("arrival_date")
     )
-    tables.upsert(spark, bad, rejects_path, ["topic", "partition", "offset"], partition_by=["arrival_date"])
+    tables.upsert(spark, bad, rejects_path, ["topic", "partition", "offset"], partition_by=["arrival_date"], in_files=True)
 
 
 def ingest_stream(
@@ -143,7 +144,7 @@ def ingest_stream(
         decoded = feed.decode(df).persist()
         _quarantine(spark, decoded, rejects_path)
         good = decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS, feed.feed_arrival().alias("arrival"))
-        tables.upsert(spark, good, table_path, READING_KEY, ["arrival"], partition_by)
+        tables.upsert(spark, good, table_path, READING_KEY, ["arrival"], partition_by, in_files=True)
         decoded.unpersist()
 
     return start_batches(messages, batch, checkpoint, trigger)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.plans import streams as SM
 from stratus.schemas import FEED_SCHEMA, READING_COLUMNS
-from stratus.sources import sinks, tables
+from stratus.sources import archive, sinks, tables
 from stratus.streaming import feed_jobs
 from tests.compare import assert_same
 
@@ -70,3 +70,33 @@ def test_no_message_counts_twice_after_a_crash(spark, scratch, monkeypatch, stop
     assert sorted(map(tuple, daily)) == [(1, 9, 45, 4.5), (2, 9, 45, 4.5)]
     hourly = spark.read.parquet(f"{scratch}/hourly")
     assert hourly.count() == 6
+
+
+def test_archive_lines_are_parsed_once_and_rejects_make_one_file_each(spark, scratch):
+    # Made-up lines: sound, repeated, too short, without text, and of a file that holds no data.
+    sound = "a,2020,01,01,05,1.5,0.5,1000.1,90,2.5,3,0.1,0.7"
+    texts = [sound, sound, "short", "short", "", None, sound.replace("2020", "x")]
+    rows = [(name, i, text) for name in ("a.csv.gz", "b.csv.gz", "notes.txt", None) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    lines.write.parquet(f"{scratch}/archive_lines.parquet")
+    parsed = SM._parsed_archive(spark, scratch, scratch)
+    assert parsed.storageLevel.useDisk and not parsed.storageLevel.useMemory
+    stored = spark.read.parquet(f"{scratch}/archive_rejects").select("file_name", "line_no", "line", "reason")
+    assert len(stored.inputFiles()) == 2
+    assert sorted(map(str, stored.collect())) == sorted(map(str, archive.archive_rejects(lines).collect()))
+    accepted = parsed.where("reason is null").select("file_name", "line_no", *READING_COLUMNS)
+    assert sorted(map(str, accepted.collect())) == sorted(map(str, archive.accepted_lines(lines).collect()))
+    parsed.unpersist()
+
+
+@pytest.mark.parametrize("job", [SM.backfill_archive_and_feed])
+def test_parsed_rows_are_not_copied_again_for_a_table(spark, sf0001, monkeypatch, job):
+    copied, upsert = {}, tables.upsert
+
+    def noted(spark, rows, path, *args, **options):
+        copied[path.rpartition("/")[2]] = not options.get("in_files")
+        upsert(spark, rows, path, *args, **options)
+
+    monkeypatch.setattr(tables, "upsert", noted)
+    job(spark, sf0001)
+    assert not copied["hourly"] and not copied["feed_rejects"]
