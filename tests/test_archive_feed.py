@@ -89,7 +89,7 @@ def test_archive_lines_are_parsed_once_and_rejects_make_one_file_each(spark, scr
     parsed.unpersist()
 
 
-@pytest.mark.parametrize("job", [SM.backfill_archive_and_feed])
+@pytest.mark.parametrize("job", [SM.backfill_archive_and_feed, SM.archive_through_feed])
 def test_parsed_rows_are_not_copied_again_for_a_table(spark, sf0001, monkeypatch, job):
     copied, upsert = {}, tables.upsert
 
